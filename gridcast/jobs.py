@@ -335,8 +335,11 @@ def overlay_future(spark: SparkSession, data_dir: str, day: str = DEFAULT_TARGET
 
 # ---------------------------------------------------------------- model
 
-# Boosting settings of the registered model jobs.
-MODEL_PARAMS = ml.BoostingParams()
+# Boosting settings of the registered model jobs: the reference learning
+# rate, depth and sampling, with a budget of 100 rounds (early stopping with
+# patience 50 still applies within it). ``ml.BoostingParams()`` is the full
+# 1000-round setting.
+MODEL_PARAMS = ml.BoostingParams(max_trees=100)
 
 
 def train(spark: SparkSession, data_dir: str, out: str, params: ml.BoostingParams = MODEL_PARAMS,
