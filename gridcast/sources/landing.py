@@ -4,8 +4,8 @@ A feed is landed by fetch runs whose date ranges overlap on boundary days,
 refresh runs that land recent days again, backfills that arrive late and
 exact repeats. The valid row for a (series_id, ts) is the earliest landing,
 ordered by ``(run_id, run_row)``, kept whole even when its measures are
-NULL. The choice is one grouped ``min`` over a struct that leads with the
-arrival order: Spark pre-aggregates it map-side, and grouping on
+NULL. The choice is one grouped ``min_by`` per measure on a packed arrival
+key: a hash aggregate that Spark pre-aggregates map-side, and grouping on
 (series_id, ts) spreads even a series holding a third of all raw rows
 over every reducer.
 """
@@ -30,6 +30,13 @@ def nan_to_null(c: str | Column) -> Column:
     return F.nanvl(col, F.lit(None).cast("double"))
 
 
+def arrival_key(run_id: str = "run_id", run_row: str = "run_row") -> Column:
+    """(run_id, run_row) packed into one exact DECIMAL(38,0) with the same
+    order: run_id * 2^32 + (run_row + 2^31). A single fixed-width ordering
+    value keeps ``min_by``/``max_by`` in a hash aggregate (no sorts)."""
+    return F.col(run_id).cast("decimal(38,0)") * F.lit(2**32) + (F.col(run_row).cast("long") + F.lit(2**31))
+
+
 def keep_landing(
     raw: DataFrame,
     measures: Iterable[str],
@@ -39,8 +46,18 @@ def keep_landing(
     with_order: bool = False,
 ) -> DataFrame:
     """One row per key: the whole row with the smallest (or, with ``latest``,
-    the largest) arrival order. NaN measures read as NULL."""
+    the largest) arrival order. NaN measures read as NULL.
+
+    Rows sharing a key and an arrival order are exact copies, so taking each
+    measure with ``min_by`` on the same ordering value returns one whole row."""
     keys, measures, order = list(keys), list(measures), list(order)
+    if tuple(order) == ARRIVAL:
+        by = F.max_by if latest else F.min_by
+        ordering = arrival_key(*order)
+        aggs = [by(nan_to_null(m), ordering).alias(m) for m in measures]
+        if with_order:
+            aggs += [by(F.col(o), ordering).alias(o) for o in order]
+        return raw.groupBy(*keys).agg(*aggs)
     pick = F.max if latest else F.min
     packed = F.struct(*[F.col(o) for o in order], *[nan_to_null(m).alias(m) for m in measures])
     out = raw.groupBy(*keys).agg(pick(packed).alias("_kept"))
