@@ -252,10 +252,7 @@ def hourly_report(market: DataFrame) -> DataFrame:
 
 def export_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes one CSV file set per series (``series_id=<id>/``) and returns the report."""
-    report = hourly_report(_market(spark, data_dir))
-    out = f"{session.output_dir(spark, 'reports')}/hourly"
-    write_table(report.repartition(KEY).sortWithinPartitions(KEY, "local_time"), out, partition_by=[KEY], fmt="csv")
-    return report
+    return _write_report(spark, hourly_report(_market(spark, data_dir)), "hourly")
 
 
 # ---------------------------------------------------------------- naive forecast
@@ -424,3 +421,33 @@ def forecast_day(spark: SparkSession, data_dir: str, day: str = DEFAULT_TARGET_D
 
 def daily_forecast_stats(spark: SparkSession, data_dir: str, day: str = DEFAULT_TARGET_DAY) -> DataFrame:
     return serving.daily_forecast_stats(forecast_day(spark, data_dir, day))
+
+
+# ---------------------------------------------------------------- downloads
+
+def _write_report(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
+    out = f"{session.output_dir(spark, 'reports')}/{name}"
+    write_table(report.repartition(KEY).sortWithinPartitions(KEY, "local_time"), out, partition_by=[KEY], fmt="csv")
+    return report
+
+
+def export_backtest_report(spark: SparkSession, data_dir: str, start: str | None = None,
+                           end: str | None = None) -> DataFrame:
+    """Actual and snapped predicted price per local hour of a date range
+    (default each series' last eight local dates), as CSV per series."""
+    rows = filters.filter_local_range(backtest(spark, data_dir), start, end)
+    report = rows.select(
+        KEY, local_hour_label(F.col(TS)).alias("local_time"),
+        F.round("price", 2).alias("price"), F.round("snapped_price", 2).alias("predicted_price"),
+        "is_interpolated",
+    )
+    return _write_report(spark, report, "backtest")
+
+
+def export_forecast_report(spark: SparkSession, data_dir: str, day: str = DEFAULT_TARGET_DAY) -> DataFrame:
+    """The target day's forecast and its inputs per local hour, as CSV per series."""
+    fc = forecast_day(spark, data_dir, day)
+    amounts = ["predicted_price", *serving.FORECAST_INPUTS]
+    report = fc.select(KEY, local_hour_label(F.col(TS)).alias("local_time"),
+                       *[F.round(c, 2).alias(c) for c in amounts], "is_estimated", "imputed")
+    return _write_report(spark, report, "forecast")
