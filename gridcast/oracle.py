@@ -50,5 +50,12 @@ ORACLE_SQL = {
     "scenario_projection": plan_sql.SCENARIO_PROJECTION_SQL,
     "scenario_projection_grid": plan_sql.SCENARIO_PROJECTION_GRID_SQL,
     "actual_and_projection": plan_sql.ACTUAL_AND_PROJECTION_SQL,
+    "forecast_weather": src_sql.FORECAST_WEATHER_SQL,
+    "recent_history": plan_sql.RECENT_HISTORY_SQL,
+    "align_week_ago": plan_sql.ALIGN_WEEK_AGO_SQL,
+    "seasonal_blend_impute": plan_sql.SEASONAL_BLEND_IMPUTE_SQL,
+    "input_provenance": plan_sql.INPUT_PROVENANCE_SQL,
+    "future_inputs": plan_sql.FUTURE_INPUTS_SQL,
+    "overlay_future": plan_sql.OVERLAY_FUTURE_SQL,
     "stream_price_landing": src_sql.INGEST_MARKET_BATCHES_SQL,
 }

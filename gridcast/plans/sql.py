@@ -203,3 +203,110 @@ ACTUAL_AND_PROJECTION_SQL = _STATS + (
     f"FROM p WHERE year({U}) = 2026 AND month({U}) <= 4 GROUP BY 1, 2 HAVING count(price) > 0 "
     "UNION ALL SELECT series_id, month_start, 'projected' AS kind, base_price AS price FROM proj"
 )
+
+# ---------------------------------------------------------------- day-ahead serving
+from gridcast.sources.sql import FORECAST_WEATHER_SQL, INGEST_DAY_PLANS_SQL
+
+HIST = ("price", "load_plan", "planned_total_gen", "planned_wind_gen", "planned_solar_gen", "planned_gas_gen",
+        "smp", "actual_total_gen", "price_independent_sales", "gas_price", "sfk_price", "pfk_price")
+PLAN = ("load_plan", "planned_total_gen", "planned_wind_gen", "planned_solar_gen", "planned_gas_gen",
+        "price_independent_sales")
+WX = ("temperature", "wind_speed", "solar_radiation", "precipitation", "cloud_cover")
+DAY_START = "2026-04-15 21:00:00"  # local midnight of the target day 2026-04-16, in UTC
+WEEK_AGO = ("2026-04-08 21:00:00", "2026-04-09 21:00:00")
+TARGET_WEEKDAY = 3  # 2026-04-16 is a Thursday
+
+
+def _trimmed(feed: str) -> str:
+    return (f"(SELECT * FROM ({clean_feed_sql(feed)}) "
+            "QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY ts DESC) <= 360)")
+
+
+RECENT_HISTORY_SQL = (
+    f"SELECT series_id, ts, {', '.join(_fill(c) for c in HIST)} FROM ("
+    f"SELECT series_id, ts, {', '.join(HIST)} FROM "
+    + " FULL JOIN ".join(_trimmed(f) + ("" if i == 0 else " USING (series_id, ts)") for i, f in enumerate(HOURLY_FEEDS))
+    + f" LEFT JOIN ({GAS_HOURLY_SQL}) USING (series_id, ts) "
+    f"LEFT JOIN (SELECT series_id, ts, sfk_price, pfk_price FROM ({RESERVES_SQL})) USING (series_id, ts))"
+)
+
+_LH = f"hour({U} + {LOCAL_OFFSET})"
+
+
+def week_ago_sql(cols) -> str:
+    return (
+        f"WITH h AS ({RECENT_HISTORY_SQL}), "
+        f"prior AS (SELECT series_id, {_LH} AS lh, {', '.join(cols)} FROM h "
+        f"WHERE {U} >= TIMESTAMP '{WEEK_AGO[0]}' AND {U} < TIMESTAMP '{WEEK_AGO[1]}'), "
+        "grid AS (SELECT series_id, h AS lh FROM (SELECT DISTINCT series_id FROM prior), range(24) AS r(h)) "
+        f"SELECT grid.series_id, timezone('UTC', TIMESTAMP '{DAY_START}' + to_hours(grid.lh)) AS ts, "
+        f"{', '.join(cols)} FROM grid LEFT JOIN prior USING (series_id, lh)"
+    )
+
+
+ALIGN_WEEK_AGO_SQL = week_ago_sql(("price",) + PLAN)
+
+_DAY_RUN = "OVER (PARTITION BY series_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+
+
+def _blend(c: str) -> str:
+    terms = ((f"w.{c}", 0.40), (f"{c}_m3", 0.25), (f"{c}_mw", 0.25), (f"{c}_m14", 0.10))
+    num = " + ".join(f"coalesce({t} * {w}, 0)" for t, w in terms)
+    den = " + ".join(f"CASE WHEN {t} IS NOT NULL THEN {w} ELSE 0 END" for t, w in terms)
+    return f"({num}) / NULLIF({den}, 0) AS {c}"
+
+
+SEASONAL_BLEND_IMPUTE_SQL = (
+    f"WITH w AS ({week_ago_sql(PLAN)}), "
+    f"h AS (SELECT *, {U} AS u, max({U}) OVER (PARTITION BY series_id) AS last_u FROM ({RECENT_HISTORY_SQL})), "
+    f"prof AS (SELECT series_id, hour(u + {LOCAL_OFFSET}) AS lh, "
+    + ", ".join(
+        f"avg(CASE WHEN u >= last_u - INTERVAL 3 DAY THEN {c} END) AS {c}_m3, avg({c}) AS {c}_m14, "
+        f"avg(CASE WHEN isodow(u + {LOCAL_OFFSET}) - 1 = {TARGET_WEEKDAY} THEN {c} END) AS {c}_mw"
+        for c in PLAN
+    )
+    + " FROM h WHERE u >= last_u - INTERVAL 14 DAY GROUP BY 1, 2), "
+    f"b AS (SELECT w.series_id, w.ts, {', '.join(_blend(c) for c in PLAN)} FROM w "
+    f"LEFT JOIN prof ON prof.series_id = w.series_id AND prof.lh = hour(timezone('UTC', w.ts) + {LOCAL_OFFSET})) "
+    f"SELECT series_id, ts, {', '.join(_fill(c) for c in PLAN)} FROM b"
+)
+
+_FLAGS = (
+    "SELECT series_id, bool_or(has_load_plan) AS l, bool_or(has_generation_plan) AS g, bool_or(has_offers) AS o "
+    f"FROM ({INGEST_DAY_PLANS_SQL}) GROUP BY series_id"
+)
+INPUT_PROVENANCE_SQL = (
+    f"SELECT series_id, NOT (coalesce(l, false) AND coalesce(g, false) AND coalesce(o, false)) AS is_estimated, "
+    "concat_ws(', ', CASE WHEN NOT coalesce(l, false) THEN 'load' END, "
+    "CASE WHEN NOT coalesce(g, false) THEN 'generation' END, CASE WHEN NOT coalesce(o, false) THEN 'offers' END) "
+    f"AS imputed FROM (SELECT DISTINCT series_id FROM ({ALIGN_WEEK_AGO_SQL})) LEFT JOIN ({_FLAGS}) USING (series_id)"
+)
+
+_GROUP_FLAG = {"load_plan": "l", "planned_total_gen": "g", "planned_wind_gen": "g", "planned_solar_gen": "g",
+               "planned_gas_gen": "g", "price_independent_sales": "o"}
+FUTURE_INPUTS_SQL = (
+    f"WITH grid AS (SELECT DISTINCT series_id, ts FROM ({ALIGN_WEEK_AGO_SQL})), "
+    f"pub AS (SELECT series_id, ts, {', '.join(_fill(c) for c in PLAN)} FROM ("
+    f"SELECT grid.series_id, grid.ts, {', '.join('p.' + c + ' AS ' + c for c in PLAN)} FROM grid "
+    f"LEFT JOIN ({INGEST_DAY_PLANS_SQL}) p USING (series_id, ts))), "
+    f"bl AS ({SEASONAL_BLEND_IMPUTE_SQL}), fl AS ({_FLAGS}), pr AS ({INPUT_PROVENANCE_SQL}), "
+    f"wx AS ({FORECAST_WEATHER_SQL}) "
+    "SELECT pub.series_id, pub.ts, "
+    + ", ".join(f"CASE WHEN coalesce(fl.{_GROUP_FLAG[c]}, false) THEN pub.{c} ELSE bl.{c} END AS {c}" for c in PLAN)
+    + ", " + ", ".join(f"wx.{c}" for c in WX)
+    + ", pr.is_estimated, pr.imputed FROM pub LEFT JOIN bl USING (series_id, ts) LEFT JOIN fl USING (series_id) "
+    "LEFT JOIN pr USING (series_id) LEFT JOIN wx USING (series_id, ts)"
+)
+
+_HIST_ONLY = ("price", "smp", "actual_total_gen", "gas_price", "sfk_price", "pfk_price")
+_OVERLAY = _HIST_ONLY + PLAN + WX
+_FF = "OVER (PARTITION BY series_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+OVERLAY_FUTURE_SQL = (
+    f"WITH h AS ({RECENT_HISTORY_SQL}), f AS ({FUTURE_INPUTS_SQL}), "
+    "j AS (SELECT series_id, ts, "
+    + ", ".join(f"CASE WHEN f.ts IS NOT NULL THEN NULL ELSE h.{c} END AS {c}" for c in _HIST_ONLY) + ", "
+    + ", ".join(f"CASE WHEN f.ts IS NOT NULL THEN f.{c} ELSE h.{c} END AS {c}" for c in PLAN) + ", "
+    + ", ".join(f"f.{c} AS {c}" for c in WX)
+    + " FROM h FULL JOIN f USING (series_id, ts)) "
+    f"SELECT series_id, ts, {', '.join(f'last_value({c} IGNORE NULLS) {_FF} AS {c}' for c in _OVERLAY)} FROM j"
+)

@@ -124,3 +124,40 @@ def day_plans_sql(day_start_utc: str = "2026-04-15 21:00:00", day_end_utc: str =
 
 
 INGEST_DAY_PLANS_SQL = day_plans_sql()
+
+_WX = ("temperature", "wind_speed", "solar_radiation", "precipitation", "cloud_cover")
+_WX_ARRAYS = ("temperature_2m", "windspeed_10m", "direct_radiation", "precipitation", "cloudcover")
+_DEFAULT_WX = (15.0, 10.0, 0.0, 0.0, 50.0)
+
+
+def forecast_weather_sql(day_start_utc: str = "2026-04-15 21:00:00", day_end_utc: str = "2026-04-16 21:00:00") -> str:
+    usable = " AND ".join(f"p.hourly.{a} IS NOT NULL" for a in _WX_ARRAYS)
+    elems = ", ".join(f"hourly.{a}[i + 1] AS {c}" for a, c in zip(_WX_ARRAYS, _WX))
+    run = "OVER (PARTITION BY series_id ORDER BY u ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    whole = "OVER (PARTITION BY series_id ORDER BY u ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    filled = ", ".join(
+        f"CASE WHEN has IS NULL THEN {d} ELSE coalesce(last_value({c} IGNORE NULLS) {run}, "
+        f"first_value({c} IGNORE NULLS) {whole}) END AS {c}"
+        for c, d in zip(_WX, _DEFAULT_WX)
+    )
+    return (
+        "WITH best AS (SELECT s.series_id, p.fetched_at, p.payload_id, p.hourly FROM weather_payloads p "
+        "JOIN weather_sites s USING (site_id) "
+        f"WHERE p.kind = 'forecast' AND s.is_primary AND p.hourly IS NOT NULL AND {usable} "
+        "QUALIFY row_number() OVER (PARTITION BY s.series_id ORDER BY p.fetched_at DESC, p.payload_id DESC) = 1), "
+        "el AS (SELECT series_id, CASE WHEN hourly.time IS NULL "
+        f"THEN TIMESTAMP '{day_start_utc}' + to_hours(i) "
+        f"ELSE try_strptime(trim(hourly.time[i + 1]), '%Y-%m-%dT%H:%M') - {LOCAL_OFFSET} END AS u, {elems} "
+        "FROM (SELECT *, unnest(range(CASE WHEN hourly.time IS NULL THEN len(hourly.temperature_2m) "
+        "ELSE len(hourly.time) END)) AS i FROM best)), "
+        "placed AS (SELECT series_id, u, " + ", ".join(f"first({c}) AS {c}" for c in _WX) + " FROM el "
+        f"WHERE u >= TIMESTAMP '{day_start_utc}' AND u < TIMESTAMP '{day_end_utc}' GROUP BY series_id, u), "
+        f"grid AS (SELECT series_id, TIMESTAMP '{day_start_utc}' + to_hours(h) AS u "
+        "FROM (SELECT DISTINCT series_id FROM weather_sites), range(24) AS r(h)) "
+        f"SELECT series_id, timezone('UTC', u) AS ts, {filled}, has IS NULL AS is_default "
+        "FROM grid LEFT JOIN placed USING (series_id, u) "
+        "LEFT JOIN (SELECT series_id, true AS has FROM best) USING (series_id)"
+    )
+
+
+FORECAST_WEATHER_SQL = forecast_weather_sql()

@@ -80,7 +80,7 @@ def forecast_weather(payloads: DataFrame, sites: DataFrame, day: str, zone: str
         .agg(F.max(F.struct("fetched_at", "payload_id", "hourly")).alias("_p"))
     )
     hourly = F.col("_p.hourly")
-    n = F.coalesce(F.size(hourly.time), F.size(hourly.temperature_2m))
+    n = F.when(hourly.time.isNotNull(), F.size(hourly.time)).otherwise(F.size(hourly.temperature_2m))
     idx = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
 
     def hour_of(i):
