@@ -292,16 +292,22 @@ def actual_and_projection(spark: SparkSession, data_dir: str, as_of: str = DEFAU
 
 # ---------------------------------------------------------------- day-ahead serving
 
+def _history(land: Landings) -> DataFrame:
+    """Recent history, materialised once in the shared checkpoint folder."""
+    session.shared_root(land.spark)
+    return serving.recent_history(land).checkpoint()
+
+
 def recent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.recent_history(_land(spark, data_dir))
 
 
 def align_week_ago(spark: SparkSession, data_dir: str, day: str = DEFAULT_TARGET_DAY) -> DataFrame:
-    return serving.align_week_ago(serving.recent_history(_land(spark, data_dir)), day)
+    return serving.align_week_ago(_history(_land(spark, data_dir)), day)
 
 
 def seasonal_blend_impute(spark: SparkSession, data_dir: str, day: str = DEFAULT_TARGET_DAY) -> DataFrame:
-    return serving.seasonal_blend(serving.recent_history(_land(spark, data_dir)), day)
+    return serving.seasonal_blend(_history(_land(spark, data_dir)), day)
 
 
 def _day_plans(land: Landings, day: str) -> DataFrame:
@@ -310,12 +316,12 @@ def _day_plans(land: Landings, day: str) -> DataFrame:
 
 def input_provenance(spark: SparkSession, data_dir: str, day: str = DEFAULT_TARGET_DAY) -> DataFrame:
     land = _land(spark, data_dir)
-    week = serving.align_week_ago(serving.recent_history(land), day)
+    week = serving.align_week_ago(_history(land), day)
     return serving.input_provenance(_day_plans(land, day), week)
 
 
 def _future(land: Landings, day: str, history: DataFrame | None = None) -> DataFrame:
-    history = history if history is not None else serving.recent_history(land)
+    history = history if history is not None else _history(land)
     wx = weather.forecast_weather(land.raw("weather_payloads"), land.raw("weather_sites"), day)
     return serving.future_inputs(history, _day_plans(land, day), wx, day)
 
@@ -326,7 +332,7 @@ def future_inputs(spark: SparkSession, data_dir: str, day: str = DEFAULT_TARGET_
 
 def overlay_future(spark: SparkSession, data_dir: str, day: str = DEFAULT_TARGET_DAY) -> DataFrame:
     land = _land(spark, data_dir)
-    history = serving.recent_history(land)
+    history = _history(land)
     return serving.overlay_future(history, _future(land, day, history))
 
 
@@ -412,8 +418,8 @@ def forecast_day(spark: SparkSession, data_dir: str, day: str = DEFAULT_TARGET_D
     """Snapped forecast of the target day for every series with a week-ago day; written and returned."""
     land = _land(spark, data_dir)
     model = ml.load_model(f"{_model_home(spark, data_dir)}/model")
-    history = serving.recent_history(land)
-    future = _future(land, day, history)
+    history = _history(land)
+    future = _future(land, day, history).checkpoint()
     overlay = serving.overlay_future(history, future)
     fc = serving.forecast_day(overlay, future, model, day)
     return write_and_reload(spark, fc, f"{session.output_dir(spark, 'forecast')}/forecast")
