@@ -57,5 +57,4 @@ ORACLE_SQL = {
     "input_provenance": plan_sql.INPUT_PROVENANCE_SQL,
     "future_inputs": plan_sql.FUTURE_INPUTS_SQL,
     "overlay_future": plan_sql.OVERLAY_FUTURE_SQL,
-    "stream_price_landing": src_sql.INGEST_MARKET_BATCHES_SQL,
 }
