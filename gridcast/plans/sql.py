@@ -310,3 +310,40 @@ OVERLAY_FUTURE_SQL = (
     + " FROM h FULL JOIN f USING (series_id, ts)) "
     f"SELECT series_id, ts, {', '.join(f'last_value({c} IGNORE NULLS) {_FF} AS {c}' for c in _OVERLAY)} FROM j"
 )
+
+# ---------------------------------------------------------------- model outputs: the parts fixed by the data
+from gridcast.operators.sql import interpolate_sql
+
+_FU = "(SELECT *, timezone('UTC', ts) AS u FROM feats)"
+BACKTEST_ACTUALS_SQL = (
+    f"WITH feats AS ({FEATURE_TABLE_SQL}), "
+    f"g AS (SELECT series_id, unnest(generate_series(min(u), max(u), INTERVAL 1 HOUR)) AS u FROM {_FU} GROUP BY 1), "
+    f"j AS (SELECT g.series_id, timezone('UTC', g.u) AS ts, f.price, f.u IS NULL AS is_interpolated "
+    f"FROM g LEFT JOIN {_FU} f USING (series_id, u)), "
+    f"i AS ({interpolate_sql('SELECT * FROM j', ['price'], ['series_id', 'ts', 'is_interpolated'])}) "
+    f"SELECT series_id, ts, price, is_interpolated, "
+    f"{U} > max({U}) OVER (PARTITION BY series_id) - INTERVAL 30 DAY AS is_test FROM i"
+)
+ACCURACY_ACTUALS_SQL = (
+    f"SELECT series_id, count(*) AS rows, avg(price) AS actual_mean FROM ("
+    f"SELECT *, CAST({U} + {LOCAL_OFFSET} AS DATE) AS d, "
+    f"max(CAST({U} + {LOCAL_OFFSET} AS DATE)) OVER (PARTITION BY series_id) AS last_d FROM ({BACKTEST_ACTUALS_SQL})) "
+    "WHERE d >= last_d - INTERVAL 7 DAY AND price IS NOT NULL GROUP BY series_id"
+)
+MONTHLY_ACTUALS_SQL = (
+    f"SELECT series_id, strftime({U}, '%Y-%m') AS month_label, avg(price) AS actual_mean "
+    f"FROM ({BACKTEST_ACTUALS_SQL}) GROUP BY 1, 2"
+)
+HOLDOUT_NAIVE_SQL = (
+    f"SELECT series_id, count(*) AS test_rows, avg(abs(price - price_lag_24)) AS naive_mae FROM ("
+    f"SELECT *, {U} > max({U}) OVER (PARTITION BY series_id) - INTERVAL 30 DAY AS is_test FROM ({FEATURE_TABLE_SQL})) "
+    "WHERE is_test GROUP BY series_id"
+)
+PERIOD_ACTUALS_SQL = (
+    f"SELECT series_id, period, count(*) AS rows, CASE WHEN period = 'month' THEN avg(price) END AS actual_mean FROM ("
+    f"SELECT series_id, price, 'day' AS period FROM ({FEATURE_TABLE_SQL}) WHERE CAST({U} AS DATE) = DATE '2026-04-14' "
+    f"UNION ALL SELECT series_id, price, 'week' FROM ({FEATURE_TABLE_SQL}) "
+    f"WHERE {U} BETWEEN TIMESTAMP '2026-04-08 00:00:00' AND TIMESTAMP '2026-04-14 00:00:00' "
+    f"UNION ALL SELECT series_id, price, 'month' FROM ({FEATURE_TABLE_SQL}) "
+    f"WHERE {U} BETWEEN TIMESTAMP '2026-03-15 00:00:00' AND TIMESTAMP '2026-04-14 00:00:00') GROUP BY 1, 2"
+)
