@@ -1,14 +1,14 @@
 """Weather payloads: archive responses to hourly site rows, site means per
 series, and the target day's forecast weather per series.
 
-A payload is a struct of parallel arrays. ``transform`` turns it into an
-array of per-hour structs before ``explode``, so each output row carries one
-element, not the whole payload.
+A payload is a struct of parallel arrays; each output row carries one
+element of each array, never the whole payload.
 """
 
 from __future__ import annotations
 
 import operator
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,24 +20,18 @@ from gridcast.operators.fills import fill_forward_backward
 from gridcast.operators.grid import day_grid
 
 
-def _elements(hourly: Column, time_of: callable) -> Column:
-    """Array of structs (t, i, measures...) from the payload's parallel arrays."""
-    def one(t, i):
-        fields = [time_of(t, i).alias("t"), i.alias("i")]
-        fields += [F.try_element_at(hourly[a], i + 1).alias(c) for a, c in WEATHER_ARRAYS.items()]
-        return F.struct(*fields)
-    return one
-
-
 def site_hours(payloads: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Archive payloads to one row per (site_id, ts): earliest fetch wins,
-    ties to the smaller payload_id. Elements with a NULL time are dropped."""
+    ties to the smaller payload_id. Elements with a NULL time are dropped.
+
+    ``arrays_zip`` pairs element i of every array (a NULL measure array is
+    read as empty, so its elements come out NULL), and ``explode`` emits one
+    row per element; both are native, code-generated expressions."""
+    h = F.col("hourly")
+    arrays = [F.coalesce(h["time"], F.array().cast("array<string>")).alias("t")]
+    arrays += [F.coalesce(h[a], F.array().cast("array<double>")).alias(c) for a, c in WEATHER_ARRAYS.items()]
     arch = payloads.where(F.col("kind") == "archive")
-    elems = F.transform(
-        F.col("hourly.time"),
-        _elements(F.col("hourly"), lambda t, i: t),
-    )
-    rows = arch.select("site_id", "fetched_at", "payload_id", F.explode(elems).alias("e"))
+    rows = arch.select("site_id", "fetched_at", "payload_id", F.explode(F.arrays_zip(*arrays)).alias("e"))
     rows = rows.select(
         "site_id",
         parse_local_wall(F.col("e.t"), zone).alias(TS),
@@ -45,9 +39,15 @@ def site_hours(payloads: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         "payload_id",
         *[F.col(f"e.{c}").alias(c) for c in WEATHER_MEASURES],
     ).where(F.col(TS).isNotNull())
-    packed = F.struct("fetched_at", "payload_id", *WEATHER_MEASURES)
-    best = rows.groupBy("site_id", TS).agg(F.min(packed).alias("_w"))
-    return best.select("site_id", TS, *[F.col(f"_w.{c}").alias(c) for c in WEATHER_MEASURES])
+    first = fetch_key()
+    return rows.groupBy("site_id", TS).agg(*[F.min_by(c, first).alias(c) for c in WEATHER_MEASURES])
+
+
+def fetch_key() -> Column:
+    """(fetched_at, payload_id) packed into one exact DECIMAL(38,0) with the
+    same order, so the earliest fetch is a hash-aggregate ``min_by``."""
+    micros = F.unix_micros("fetched_at").cast("decimal(38,0)")
+    return micros * F.lit(Decimal(2**64)) + (F.col("payload_id").cast("decimal(38,0)") + F.lit(Decimal(2**63)))
 
 
 def site_mean(hours: DataFrame, sites: DataFrame) -> DataFrame:
