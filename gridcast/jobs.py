@@ -346,14 +346,19 @@ MODEL_PARAMS = ml.BoostingParams(max_trees=100)
 
 
 def train(spark: SparkSession, data_dir: str, out: str, params: ml.BoostingParams = MODEL_PARAMS,
-          holdout_days: int = 30) -> DataFrame:
+          holdout_days: int = 30, validation_days: int | None = None) -> DataFrame:
     """Market and feature tables, the pooled model and its training record,
-    all written under ``out``; returns the record."""
+    all written under ``out``; returns the record. Early stopping watches the
+    test period, or with ``validation_days`` a validation period cut from
+    the end of the training rows."""
     land = _land(spark, data_dir)
     market = write_and_reload(spark, mk.market_table(land), f"{out}/market_table")
     feats = write_and_reload(spark, ft.feature_table(market), f"{out}/feature_table")
     split = ft.holdout_split(feats, holdout_days)
-    fit = ml.fit_price_model(split.where(~F.col("is_test")), split.where(F.col("is_test")), params)
+    if validation_days:
+        fit = ml.fit_price_model(*ml.validation_split(split, validation_days), params)
+    else:
+        fit = ml.fit_price_model(split.where(~F.col("is_test")), split.where(F.col("is_test")), params)
     ml.save_model(spark, fit, f"{out}/model")
     scored = write_and_reload(spark, ml.score(fit.model, split), f"{out}/scored_split")
     record = ml.training_record(scored, len(ml.model_inputs_of(fit.model)))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridcast.config import HOURLY_FEEDS, KEY, TS, WEATHER_MEASURES
 from gridcast.operators.fills import fill_forward_backward
+from gridcast.operators.grid import fill_hour_gaps
 from gridcast.plans.inputs import Landings
 
 REQUIRED_COLUMNS = ("price", "load_plan", "planned_total_gen", "planned_wind_gen", "planned_solar_gen", "planned_gas_gen")
@@ -66,9 +67,16 @@ def joined_feeds(land: Landings) -> DataFrame:
     return join_optional(required_spine(land), optional_sides(land))
 
 
-def market_table(land: Landings) -> DataFrame:
-    """The training table: joined feeds, filled forward then backward per series."""
-    return fill_forward_backward(joined_feeds(land), MARKET_COLUMNS)
+def market_table(land: Landings, regrid: bool = False) -> DataFrame:
+    """The training table: joined feeds, filled forward then backward per series.
+
+    Lags count rows, as the model was trained. With ``regrid`` every series
+    is first put on a complete hourly grid (missing hours become rows to be
+    filled), so that row-counted lags equal hour-counted ones."""
+    joined = joined_feeds(land)
+    if regrid:
+        joined = fill_hour_gaps(joined, marker="_observed").drop("_observed")
+    return fill_forward_backward(joined, MARKET_COLUMNS)
 
 
 def join_outer(feeds: dict[str, DataFrame | None]) -> DataFrame:

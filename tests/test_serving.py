@@ -64,3 +64,24 @@ def test_projection_case(spark):
     df = spark.createDataFrame(rows, "series_id string, ts timestamp, price double")
     out = scenario_projection(df, "2026-04-15", 2025, "dry", "extreme").where("month_label = '2026-05'").first()
     assert round(out.price, 6) == 3091.2
+
+
+def test_recent_history_as_of_cuts_later_rows(spark):
+    from gridcast.plans.inputs import Landings
+    from tests.conftest import data_root
+
+    land = Landings(spark, f"{data_root()}/sf0.001")
+    hist = serving.recent_history(land, as_of="2026-04-10")
+    assert hist.where(F.col("ts") >= F.lit(dt.datetime(2026, 4, 10, 21))).count() == 0
+    assert hist.count() > 0
+
+
+def test_regridded_market_has_every_hour(spark):
+    from gridcast.plans import market as mk
+    from gridcast.plans.inputs import Landings
+    from tests.conftest import data_root
+
+    m = mk.market_table(Landings(spark, f"{data_root()}/sf0.001"), regrid=True)
+    span = m.groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("n"), ((F.unix_seconds(F.max("ts")) - F.unix_seconds(F.min("ts"))) / 3600 + 1).alias("h"))
+    assert span.where(F.col("n") != F.col("h")).count() == 0
