@@ -127,6 +127,6 @@ PLAN_GROUPS = {
 }
 HISTORY_ROWS = 360  # latest rows per feed kept for serving (15 days of hours)
 
-# Defaults of the reference dataset's calendar.
+# Default target day and last history day of the landed data.
 DEFAULT_TARGET_DAY = "2026-04-16"
 DEFAULT_LAST_DAY = "2026-04-15"

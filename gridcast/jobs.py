@@ -338,7 +338,7 @@ def overlay_future(spark: SparkSession, data_dir: str, day: str = DEFAULT_TARGET
 
 # ---------------------------------------------------------------- model
 
-# Boosting settings of the registered model jobs: the reference learning
+# Boosting settings of the registered model jobs: the default learning
 # rate, depth and sampling, with a budget of 100 rounds (early stopping with
 # patience 50 still applies within it). ``ml.BoostingParams()`` is the full
 # 1000-round setting.
