@@ -72,10 +72,34 @@ def deviation_column(w=None) -> Column:
     return F.lag(F.col("actual_total_gen") - F.col("planned_total_gen"), 24).over(w)
 
 
+RUNNING = ("_run_sum", "_run_count")
+
+
+def running_totals(w=None) -> dict[str, Column]:
+    """Running sum and count of price per series (an incremental frame)."""
+    w = w or series_window()
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {
+        "_run_sum": F.coalesce(F.sum("price").over(run), F.lit(0.0)),
+        "_run_count": F.count("price").over(run),
+    }
+
+
+def _long_mean(lo: int, hi: int, w) -> Column:
+    """Mean of price over rows lo..hi back from running totals: two lags
+    instead of a sliding frame that re-aggregates hi - lo + 1 rows per row.
+    NULL unless the whole frame exists and is non-NULL."""
+    width = hi - lo + 1
+    count = F.lag("_run_count", lo).over(w) - F.coalesce(F.lag("_run_count", hi + 1).over(w), F.lit(0))
+    total = F.lag("_run_sum", lo).over(w) - F.coalesce(F.lag("_run_sum", hi + 1).over(w), F.lit(0.0))
+    return F.when(count == width, total / width)
+
+
 def rolling_columns(w=None) -> dict[str, Column]:
+    """Needs the columns of ``running_totals`` for the 168-row mean."""
     w = w or series_window()
     mean24, std24 = _complete_mean("price", 24, 47, w)
-    mean168, _ = _complete_mean("price", 24, 191, w)
+    mean168 = _long_mean(24, 191, w)
     return {
         "price_volatility_24h": std24,
         "price_momentum_24h": F.lag("price", 24).over(w) - F.lag("price", 48).over(w),
@@ -101,13 +125,14 @@ def gas_ratio(w=None) -> Column:
 def with_features(market: DataFrame) -> DataFrame:
     """Market rows with all feature columns added (no rows dropped)."""
     w = series_window()
+    market = market.withColumns(running_totals(w))
     cols = dict(calendar_columns(F.col(TS)))
     cols.update(lag_columns(w))
     cols["gen_deviation_lag_24"] = deviation_column(w)
     cols.update(rolling_columns(w))
     cols.update(ratio_columns())
     cols["elec_gas_ratio"] = gas_ratio(w)
-    return market.withColumns(cols)
+    return market.withColumns(cols).drop(*RUNNING)
 
 
 def drop_incomplete(df: DataFrame, cols=FEATURE_COLUMNS) -> DataFrame:
