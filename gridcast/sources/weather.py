@@ -50,13 +50,19 @@ def fetch_key() -> Column:
     return micros * F.lit(Decimal(2**64)) + (F.col("payload_id").cast("decimal(38,0)") + F.lit(Decimal(2**63)))
 
 
+def exact_mean(c: str) -> Column:
+    """Mean summed in exact decimal arithmetic, so the result does not depend
+    on the order rows reach the aggregate (replays give identical values)."""
+    return F.avg(F.col(c).cast("decimal(30,12)")).cast("double")
+
+
 def site_mean(hours: DataFrame, sites: DataFrame) -> DataFrame:
     """Mean of each measure's non-NULL values over a series' sites per hour.
 
     ``sites`` has a few rows per series; the join lets adaptive execution
     broadcast it only while its measured size stays under the threshold."""
     assigned = hours.join(sites.select("site_id", KEY), "site_id")
-    return assigned.groupBy(KEY, TS).agg(*[F.avg(c).alias(c) for c in WEATHER_MEASURES])
+    return assigned.groupBy(KEY, TS).agg(*[exact_mean(c).alias(c) for c in WEATHER_MEASURES])
 
 
 def forecast_weather(payloads: DataFrame, sites: DataFrame, day: str, zone: str = LOCAL_ZONE) -> DataFrame:
