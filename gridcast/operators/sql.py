@@ -137,3 +137,10 @@ def _gaps(feed: str) -> str:
 
 DATA_COVERAGE_SQL = " UNION ALL ".join(_coverage(f) for f in HOURLY_FEEDS)
 FEED_GAPS_SQL = " UNION ALL ".join(_gaps(f) for f in HOURLY_FEEDS)
+
+# The exact columns of the price distribution; percentiles are approximate.
+PRICE_DISTRIBUTION_COUNTS_SQL = (
+    "SELECT series_id, count(*) AS rows, count(*) FILTER (WHERE price = 0) AS zero_hours, "
+    f"count(*) FILTER (WHERE price = CASE WHEN CAST({U} AS DATE) >= DATE '2026-04-04' THEN 4500 ELSE 3400 END) "
+    f"AS cap_hours FROM ({PRICES}) WHERE price IS NOT NULL GROUP BY series_id"
+)
