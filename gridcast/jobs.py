@@ -120,7 +120,7 @@ def join_optional_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_outer_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mk.join_outer(_land(spark, data_dir).clean_feeds())
+    return mk.outer_feeds(_land(spark, data_dir))
 
 
 def asof_daily_to_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

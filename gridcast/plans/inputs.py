@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from gridcast.config import HOURLY_FEEDS, REQUIRED_FEEDS
 from gridcast.sources import gas, reserves, weather
-from gridcast.sources.landing import clean_feed, read_table
+from gridcast.sources.landing import clean_feed, keep_landings_wide, present_flag, read_table
 
 
 class MissingFeedError(RuntimeError):
@@ -44,6 +45,17 @@ class Landings:
     def clean_feeds(self, feeds=HOURLY_FEEDS) -> dict[str, DataFrame | None]:
         return {f: self.clean(f) for f in feeds}
 
+    def wide_feeds(self, feeds=HOURLY_FEEDS) -> DataFrame:
+        """All available hourly feeds cleaned and aligned in one aggregate,
+        with ``_has_<feed>`` presence flags; absent feeds add NULL columns."""
+        raws = {f: r for f in feeds if (r := self.raw(f)) is not None}
+        out = keep_landings_wide(raws)
+        for f in feeds:
+            if f not in raws:
+                out = out.withColumns({m: F.lit(None).cast("double") for m in HOURLY_FEEDS[f]})
+                out = out.withColumn(present_flag(f), F.lit(False))
+        return out
+
     def gas_daily(self) -> DataFrame | None:
         raw = self.raw("gas_days")
         return None if raw is None else gas.clean_gas_days(raw)

@@ -13,10 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.config import HOURLY_FEEDS, KEY, TS, WEATHER_MEASURES
+import operator
+from functools import reduce
+
+from gridcast.config import HOURLY_FEEDS, KEY, REQUIRED_FEEDS, TS, WEATHER_MEASURES
 from gridcast.operators.fills import fill_forward_backward
 from gridcast.operators.grid import fill_hour_gaps
 from gridcast.plans.inputs import Landings
+from gridcast.sources.landing import present_flag
 
 REQUIRED_COLUMNS = ("price", "load_plan", "planned_total_gen", "planned_wind_gen", "planned_solar_gen", "planned_gas_gen")
 OPTIONAL_COLUMNS = (
@@ -46,25 +50,32 @@ def join_optional(spine: DataFrame, sides: list[DataFrame | None]) -> DataFrame:
     return out.select(KEY, TS, *MARKET_COLUMNS)
 
 
-def optional_sides(land: Landings) -> list[DataFrame | None]:
-    res = land.reserves()
-    return [
-        land.clean("balancing_prices"),
-        land.clean("realised_generation"),
-        land.clean("offer_volumes"),
-        land.gas_hourly(),
-        land.weather_mean(),
-        None if res is None else res.select(KEY, TS, "sfk_price", "pfk_price"),
-    ]
+def _wide_required(land: Landings) -> DataFrame:
+    """All hourly feeds aligned in one aggregate, kept where the required
+    feeds all have the hour."""
+    for f in REQUIRED_FEEDS:
+        land.raw(f)  # a missing required feed fails here
+    wide = land.wide_feeds()
+    return wide.where(reduce(operator.and_, [F.col(present_flag(f)) for f in REQUIRED_FEEDS]))
 
 
 def required_spine(land: Landings) -> DataFrame:
-    return join_required(land.clean("dam_prices"), land.clean("load_plans"), land.clean("generation_plans"))
+    """Hours present in price, load plan and generation plan, with their measures."""
+    return _wide_required(land).select(KEY, TS, *REQUIRED_COLUMNS)
 
 
 def joined_feeds(land: Landings) -> DataFrame:
-    """Required-feed hours with all optional feeds attached, unfilled."""
-    return join_optional(required_spine(land), optional_sides(land))
+    """Required-feed hours with all optional feeds attached, unfilled. The
+    other hourly feeds come out of the same aggregate; gas, weather and
+    reserves are left-joined on (series_id, ts)."""
+    res = land.reserves()
+    sides = [
+        land.gas_hourly(),
+        land.weather_mean(),
+        None if res is None else res.select(KEY, TS, "sfk_price", "pfk_price"),
+    ]
+    spine = _wide_required(land).select(KEY, TS, *REQUIRED_COLUMNS, *OUTER_COLUMNS[len(REQUIRED_COLUMNS):])
+    return join_optional(spine, sides)
 
 
 def market_table(land: Landings, regrid: bool = False) -> DataFrame:
@@ -79,8 +90,14 @@ def market_table(land: Landings, regrid: bool = False) -> DataFrame:
     return fill_forward_backward(joined, MARKET_COLUMNS)
 
 
+def outer_feeds(land: Landings) -> DataFrame:
+    """Hours present in any market feed, every feed's measures side by side,
+    from one grouped aggregate over all raw landings."""
+    return land.wide_feeds().select(KEY, TS, *OUTER_COLUMNS)
+
+
 def join_outer(feeds: dict[str, DataFrame | None]) -> DataFrame:
-    """Hours present in any market feed, every feed's measures side by side."""
+    """Hours present in any of the given cleaned feeds, measures side by side."""
     out = None
     for f, df in feeds.items():
         if df is None:

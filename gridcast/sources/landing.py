@@ -87,3 +87,35 @@ def latest_landing(raw: DataFrame, measures: Iterable[str]) -> DataFrame:
     """One row per (series_id, ts): the latest landing, with its run_id."""
     out = keep_landing(raw, measures, latest=True, with_order=True)
     return out.drop("run_row")
+
+
+def present_flag(feed: str) -> str:
+    return f"_has_{feed}"
+
+
+def keep_landings_wide(raws: dict[str, DataFrame]) -> DataFrame:
+    """Several hourly feeds cleaned and aligned in one grouped aggregate.
+
+    The raw rows of all feeds are unioned with a feed tag and grouped once
+    on (series_id, ts). Each measure is the value at the smallest arrival
+    key among its own feed's rows (the key is NULL on other feeds' rows,
+    which ``min_by`` skips), and ``_has_<feed>`` tells whether the feed has
+    the hour. One exchange replaces a dedup per feed plus the joins that
+    align them (a chain of full outer joins re-shuffles at every step)."""
+    measures = [m for f in raws for m in HOURLY_FEEDS[f]]
+    parts = []
+    for f, raw in raws.items():
+        own = set(HOURLY_FEEDS[f])
+        parts.append(raw.select(
+            KEY, TS, F.lit(f).alias("_feed"), arrival_key().alias("_ord"),
+            *[(nan_to_null(m) if m in own else F.lit(None).cast("double")).alias(m) for m in measures],
+        ))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    aggs = []
+    for f in raws:
+        mine = F.col("_feed") == f
+        aggs += [F.min_by(m, F.when(mine, F.col("_ord"))).alias(m) for m in HOURLY_FEEDS[f]]
+        aggs.append(F.max(mine).alias(present_flag(f)))
+    return union.groupBy(KEY, TS).agg(*aggs)
