@@ -31,7 +31,7 @@ from gridcast.plans.inputs import Landings
 from gridcast.sources import day_plans, gas, weather
 from gridcast.sources.landing import latest_landing, read_table
 from gridcast.sources.reserves import merge_reserve_feeds as merge_reserves
-from gridcast.sources.sinks import write_and_reload, write_table
+from gridcast.sources.sinks import materialise, write_and_reload, write_table
 
 
 def _land(spark: SparkSession, data_dir: str) -> Landings:
@@ -295,7 +295,7 @@ def actual_and_projection(spark: SparkSession, data_dir: str, as_of: str = DEFAU
 def _history(land: Landings) -> DataFrame:
     """Recent history, materialised once in the shared checkpoint folder."""
     session.shared_root(land.spark)
-    return serving.recent_history(land).checkpoint()
+    return materialise(serving.recent_history(land))
 
 
 def recent_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,7 +424,7 @@ def forecast_day(spark: SparkSession, data_dir: str, day: str = DEFAULT_TARGET_D
     land = _land(spark, data_dir)
     model = ml.load_model(f"{_model_home(spark, data_dir)}/model")
     history = _history(land)
-    future = _future(land, day, history).checkpoint()
+    future = materialise(_future(land, day, history))
     overlay = serving.overlay_future(history, future)
     fc = serving.forecast_day(overlay, future, model, day)
     return write_and_reload(spark, fc, f"{session.output_dir(spark, 'forecast')}/forecast")

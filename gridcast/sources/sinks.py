@@ -23,3 +23,13 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str, partition_by
     the stored table, not from the full lineage, and survive lost executors."""
     write_table(df, path, partition_by)
     return spark.read.parquet(path)
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the session's checkpoint folder, cutting its
+    lineage, computing it once: it is cached while the checkpoint files are
+    written from the cached blocks, then uncached."""
+    cached = df.persist()
+    out = cached.checkpoint()
+    cached.unpersist()
+    return out
