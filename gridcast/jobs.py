@@ -94,14 +94,12 @@ def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     land = _land(spark, data_dir)
-    parts = [quality.feed_coverage(land.clean(f), f) for f in HOURLY_FEEDS if land.raw(f) is not None]
-    return reduce(DataFrame.unionByName, parts)
+    return quality.coverage_wide(land.wide_feeds(), [f for f in HOURLY_FEEDS if land.raw(f) is not None])
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     land = _land(spark, data_dir)
-    parts = [quality.feed_gaps(land.clean(f), f) for f in HOURLY_FEEDS if land.raw(f) is not None]
-    return reduce(DataFrame.unionByName, parts)
+    return quality.gaps_wide(land.wide_feeds(), [f for f in HOURLY_FEEDS if land.raw(f) is not None])
 
 
 # ---------------------------------------------------------------- market table

@@ -45,3 +45,61 @@ def feed_gaps(clean: DataFrame, feed: str) -> DataFrame:
         (F.col(TS) - F.expr("INTERVAL 1 HOUR")).alias("gap_end"),
         F.col("hours").cast("long"),
     )
+
+
+def _per_feed(rows: DataFrame, fields: dict, feeds) -> DataFrame:
+    """One output row per feed from per-feed columns of a series row (a generator, no join)."""
+    arr = F.array(*[F.struct(F.lit(f).alias("feed"), *[c(f).alias(n) for n, c in fields.items()]) for f in feeds])
+    return rows.select(KEY, F.explode(arr).alias("_f")).select("_f.feed", KEY, *[f"_f.{n}" for n in fields])
+
+
+def coverage_wide(wide: DataFrame, feeds=tuple(HOURLY_FEEDS)) -> DataFrame:
+    """``feed_coverage`` of every feed from the aligned wide table
+    (``_has_<feed>`` flags): one grouped aggregate per series."""
+    aggs = []
+    for f in feeds:
+        has = F.col(f"_has_{f}")
+        any_null = reduce(operator.or_, [F.col(m).isNull() for m in HOURLY_FEEDS[f]])
+        aggs += [
+            F.count(F.when(has, 1)).alias(f"{f}__hours"),
+            F.min(F.when(has, F.col(TS))).alias(f"{f}__first"),
+            F.max(F.when(has, F.col(TS))).alias(f"{f}__last"),
+            F.count(F.when(has & any_null, 1)).alias(f"{f}__nulls"),
+        ]
+    per_series = wide.groupBy(KEY).agg(*aggs)
+    out = _per_feed(per_series, {
+        "hours": lambda f: F.col(f"{f}__hours"),
+        "first_ts": lambda f: F.col(f"{f}__first"),
+        "last_ts": lambda f: F.col(f"{f}__last"),
+        "null_rows": lambda f: F.col(f"{f}__nulls"),
+    }, feeds).where(F.col("hours") > 0)
+    span = hours_between(F.col("first_ts"), F.col("last_ts")) + 1
+    return out.select(
+        "feed", KEY, "hours", "first_ts", "last_ts",
+        F.greatest(span - F.col("hours"), F.lit(0)).cast("long").alias("missing_hours"),
+        F.col("null_rows").cast("long"),
+    )
+
+
+def gaps_wide(wide: DataFrame, feeds=tuple(HOURLY_FEEDS)) -> DataFrame:
+    """``feed_gaps`` of every feed from the aligned wide table: the previous
+    hour each feed has is carried in one window pass per series."""
+    w = Window.partitionBy(KEY).orderBy(TS).rowsBetween(Window.unboundedPreceding, -1)
+    prev = {f"_prev_{f}": F.last(F.when(F.col(f"_has_{f}"), F.col(TS)), True).over(w) for f in feeds}
+    steps = wide.select(KEY, TS, *[f"_has_{f}" for f in feeds]).withColumns(prev)
+    arr = F.array(*[
+        F.struct(F.lit(f).alias("feed"), F.col(f"_prev_{f}").alias("prev"))
+        for f in feeds
+    ])
+    cond = F.array(*[F.col(f"_has_{f}") for f in feeds])
+    per = steps.select(KEY, TS, F.explode(F.arrays_zip(arr.alias("g"), cond.alias("has"))).alias("_z"))
+    per = per.where(F.col("_z.has") & F.col("_z.g.prev").isNotNull())
+    per = per.select(F.col("_z.g.feed").alias("feed"), KEY, TS, F.col("_z.g.prev").alias("_prev"))
+    missing = hours_between(F.col("_prev"), F.col(TS)) - 1
+    gaps = per.withColumn("hours", missing).where(F.col("hours") > 0)
+    return gaps.select(
+        "feed", KEY,
+        (F.col("_prev") + F.expr("INTERVAL 1 HOUR")).alias("gap_start"),
+        (F.col(TS) - F.expr("INTERVAL 1 HOUR")).alias("gap_end"),
+        F.col("hours").cast("long"),
+    )
