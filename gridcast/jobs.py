@@ -63,41 +63,49 @@ def ingest_gas_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_weather_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive weather payloads as one row per site and hour in UTC; written and returned."""
     land = _land(spark, data_dir)
     return write_and_reload(spark, land.site_hours(), f"{session.output_dir(spark, 'weather')}/site_hours")
 
 
 def weather_site_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly weather per series: the mean of each measure over the series' sites."""
     return _land(spark, data_dir).weather_mean()
 
 
 def merge_reserve_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four reserve feeds merged per series and hour, filled forward then with 0; written."""
     land = _land(spark, data_dir)
     return write_and_reload(spark, merge_reserves(land.raw("reserve_feeds")),
                             f"{session.output_dir(spark, 'reserves')}/reserves")
 
 
 def ingest_day_plans(spark: SparkSession, data_dir: str, day: str = DEFAULT_TARGET_DAY) -> DataFrame:
+    """Published load, generation and offer plans of the target local day, with presence flags."""
     land = _land(spark, data_dir)
     return day_plans.day_plans({f: land.raw(f) for f in config.PLAN_FEEDS}, day)
 
 
 def forecast_weather(spark: SparkSession, data_dir: str, day: str = DEFAULT_TARGET_DAY) -> DataFrame:
+    """Target-day weather per series from its primary site's latest usable forecast, else defaults."""
     land = _land(spark, data_dir)
     return weather.forecast_weather(land.raw("weather_payloads"), land.raw("weather_sites"), day)
 
 
 def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest landing of each series and hour of the price feed, with its run id."""
     land = _land(spark, data_dir)
     return latest_landing(land.raw("dam_prices"), ["price"])
 
 
 def data_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hourly feed and series: kept hours, first and last hour, missing hours and NULL rows."""
     land = _land(spark, data_dir)
     return quality.coverage_wide(land.wide_feeds(), [f for f in HOURLY_FEEDS if land.raw(f) is not None])
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of missing hours inside each series' span, per hourly feed."""
     land = _land(spark, data_dir)
     return quality.gaps_wide(land.wide_feeds(), [f for f in HOURLY_FEEDS if land.raw(f) is not None])
 
@@ -105,39 +113,48 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- market table
 
 def market_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap-filled hourly market table of all feeds; written and returned."""
     land = _land(spark, data_dir)
     return write_and_reload(spark, mk.market_table(land), f"{session.output_dir(spark, 'market')}/market_table")
 
 
 def join_required_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours present in price, load plan and generation plan, with their measures."""
     return mk.required_spine(_land(spark, data_dir))
 
 
 def join_optional_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Required-feed hours with balancing price, realised generation, offers, gas, weather and reserves attached."""
     return mk.joined_feeds(_land(spark, data_dir))
 
 
 def join_outer_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours present in any hourly market feed, every feed's measures side by side."""
     return mk.outer_feeds(_land(spark, data_dir))
 
 
 def asof_daily_to_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' daily gas price spread onto every hour from its first to its last gas stamp."""
     return _land(spark, data_dir).gas_hourly()
 
 
 def resample_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices on a complete hourly grid per series, with an observed flag."""
     return resample(_prices(spark, data_dir))
 
 
 def forward_backward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly prices with gaps filled forward, and leading gaps backward."""
     return fill_forward_backward(resample(_prices(spark, data_dir)), ["price"]).select(KEY, TS, "price")
 
 
 def interpolate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly prices with interior gaps interpolated linearly and trailing gaps held."""
     return interpolate(resample(_prices(spark, data_dir)), ["price"]).select(KEY, TS, "price")
 
 
 def latest_rows(spark: SparkSession, data_dir: str, n: int = config.HISTORY_ROWS) -> DataFrame:
+    """The latest n price rows of each series."""
     return filters.latest_rows(_prices(spark, data_dir), n)
 
 
@@ -148,6 +165,7 @@ def _market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's training table (features, leaking columns and warm-up rows dropped); written and returned."""
     out = session.output_dir(spark, "features")
     market = write_and_reload(spark, _market(spark, data_dir), f"{out}/market_table")
     return write_and_reload(spark, ft.feature_table(market), f"{out}/feature_table")
@@ -158,28 +176,34 @@ def _market_features(spark, data_dir, cols) -> DataFrame:
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UTC hour, weekday, month, weekend and holiday flags of each market hour."""
     return _market_features(spark, data_dir, ft.CALENDAR_COLUMNS)
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price, balancing price, reserve price and gas values a fixed number of rows back."""
     return _market_features(spark, data_dir, [
         "price_lag_24", "price_lag_48", "price_lag_168", "smp_lag_24", "sfk_lag_24", "pfk_lag_24", "gas_price_lag_24",
     ])
 
 
 def rolling_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling mean, volatility and momentum of past prices ending a day back."""
     return _market_features(spark, data_dir, ft.ROLLING_COLUMNS)
 
 
 def plan_deviation_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Realised minus planned total generation, 24 rows back."""
     return _market_features(spark, data_dir, ["gen_deviation_lag_24"])
 
 
 def power_gas_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lagged gas price and the lagged power-to-gas price ratio."""
     return _market_features(spark, data_dir, ["gas_price_lag_24", "elec_gas_ratio"])
 
 
 def supply_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand and price-independent offers over planned supply."""
     return _market_features(spark, data_dir, ["demand_supply_ratio", "pi_offer_ratio"])
 
 
@@ -192,49 +216,60 @@ def select_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_holdout_split(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Each feature row marked as training or held-out test by a per-series cutoff."""
     return ft.holdout_split(ft.feature_table(_market(spark, data_dir)), days).select(KEY, TS, "cutoff", "is_test")
 
 
 # ---------------------------------------------------------------- price filters and reports
 
 def filter_local_day(spark: SparkSession, data_dir: str, day: str = DEFAULT_LAST_DAY) -> DataFrame:
+    """Price rows of one local calendar day."""
     return filters.filter_local_day(_prices(spark, data_dir), day)
 
 
 def filter_local_range(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Price rows within an inclusive range of local dates (default: each series' last eight)."""
     return filters.filter_local_range(_prices(spark, data_dir), start, end)
 
 
 def filter_utc_range(spark: SparkSession, data_dir: str, lo: str = "2026-03-01 00:00:00",
                      hi: str = "2026-03-31 00:00:00") -> DataFrame:
+    """Price rows between two instants, both ends included."""
     return filters.filter_utc_range(_prices(spark, data_dir), lo, hi)
 
 
 def filter_trailing_days(spark: SparkSession, data_dir: str, days: int = 14, weekday: int | None = None) -> DataFrame:
+    """Price rows within the last n days of each series, optionally on one local weekday."""
     return filters.filter_trailing_days(_prices(spark, data_dir), days, weekday)
 
 
 def filter_year_months(spark: SparkSession, data_dir: str, year: int = 2026, months=(1, 2, 3, 4)) -> DataFrame:
+    """Price rows of given UTC months of one year."""
     return filters.filter_year_months(_prices(spark, data_dir), year, months)
 
 
 def monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price per series and UTC month, every month of the span, with labels."""
     return aggregates.monthly_mean(_prices(spark, data_dir))
 
 
 def daily_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, highest and lowest price of each local day per series."""
     return aggregates.daily_price_stats(_prices(spark, data_dir))
 
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str, day: str = DEFAULT_TARGET_DAY) -> DataFrame:
+    """Per series and local hour: 3-day, 14-day and same-weekday mean prices."""
     return aggregates.hour_of_day_profile(_prices(spark, data_dir), ["price"], day)
 
 
 def year_over_year_trend(spark: SparkSession, data_dir: str, current_year: int = 2026, base_year: int = 2025) -> DataFrame:
+    """Ratio of this year's January-April mean price to last year's, per series."""
     return aggregates.year_over_year_trend(_prices(spark, data_dir), current_year, base_year)
 
 
 def price_distribution_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate price percentiles with exact zero and capped hour counts, per series."""
     return aggregates.price_distribution(_prices(spark, data_dir))
 
 
@@ -256,18 +291,22 @@ def export_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- naive forecast
 
 def snap_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day-back price snapped to the market floor and cap."""
     return naive.snap_day_back(_market(spark, data_dir)).select(KEY, TS, "predicted_price", "snapped_price")
 
 
 def snap_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours per series in each branch of the snapping rules."""
     return naive.snap_rule_counts(_market(spark, data_dir))
 
 
 def naive_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of yesterday's snapped price as a forecast, per series."""
     return naive.naive_forecast_accuracy(_market(spark, data_dir))
 
 
 def forecast_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE, RMSE, raw and safe MAPE of the unsnapped day-back forecast, per series."""
     return naive.day_back_error_metrics(_market(spark, data_dir))
 
 
@@ -275,16 +314,19 @@ def forecast_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_projection(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_LAST_DAY, base_year: int = 2025,
                         hydrology: str = "normal", heat: str = "normal") -> DataFrame:
+    """Six-month price projection per series under one hydrology and heat scenario."""
     return projection.scenario_projection(_prices(spark, data_dir), as_of, base_year, hydrology, heat)
 
 
 def scenario_projection_grid(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_LAST_DAY,
                              base_year: int = 2025) -> DataFrame:
+    """Six-month price projection per series under all nine scenarios."""
     return projection.scenario_projection_grid(_prices(spark, data_dir), as_of, base_year)
 
 
 def actual_and_projection(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_LAST_DAY,
                           base_year: int = 2025) -> DataFrame:
+    """This year's actual monthly means followed by the six projected months, tagged."""
     return projection.actual_and_projection(_prices(spark, data_dir), as_of, base_year)
 
 
@@ -297,14 +339,17 @@ def _history(land: Landings) -> DataFrame:
 
 
 def recent_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serving history: the latest rows of each market feed with gas and reserves, gap-filled."""
     return serving.recent_history(_land(spark, data_dir))
 
 
 def align_week_ago(spark: SparkSession, data_dir: str, day: str = DEFAULT_TARGET_DAY) -> DataFrame:
+    """The week-ago day's values placed on the target day's hours by local hour."""
     return serving.align_week_ago(_history(_land(spark, data_dir)), day)
 
 
 def seasonal_blend_impute(spark: SparkSession, data_dir: str, day: str = DEFAULT_TARGET_DAY) -> DataFrame:
+    """Blended estimates of the target day's plans from week-ago and recent profiles."""
     return serving.seasonal_blend(_history(_land(spark, data_dir)), day)
 
 
@@ -313,6 +358,7 @@ def _day_plans(land: Landings, day: str) -> DataFrame:
 
 
 def input_provenance(spark: SparkSession, data_dir: str, day: str = DEFAULT_TARGET_DAY) -> DataFrame:
+    """Per series, whether and which target-day plan groups were estimated."""
     land = _land(spark, data_dir)
     week = serving.align_week_ago(_history(land), day)
     return serving.input_provenance(_day_plans(land, day), week)
@@ -325,10 +371,12 @@ def _future(land: Landings, day: str, history: DataFrame | None = None) -> DataF
 
 
 def future_inputs(spark: SparkSession, data_dir: str, day: str = DEFAULT_TARGET_DAY) -> DataFrame:
+    """The target day's model inputs: published or estimated plans, and forecast weather."""
     return _future(_land(spark, data_dir), day)
 
 
 def overlay_future(spark: SparkSession, data_dir: str, day: str = DEFAULT_TARGET_DAY) -> DataFrame:
+    """Recent history with the target day's inputs overlaid, filled forward."""
     land = _land(spark, data_dir)
     history = _history(land)
     return serving.overlay_future(history, _future(land, day, history))
@@ -365,6 +413,7 @@ def train(spark: SparkSession, data_dir: str, out: str, params: ml.BoostingParam
 
 
 def retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market and feature tables, the pooled model and its training record, in a fresh folder."""
     return train(spark, data_dir, session.output_dir(spark, "retrain"))
 
 
@@ -393,26 +442,32 @@ def score_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and holdout loss after each boosting round, and the round kept."""
     return spark.read.parquet(f"{_model_home(spark, data_dir)}/model/curve").orderBy("round")
 
 
 def holdout_errors_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series holdout errors of the model beside the day-back baseline."""
     return bt.holdout_errors_by_series(_scored_split(spark, data_dir))
 
 
 def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All history scored, regridded, interpolated, filled and then snapped."""
     return bt.backtest(_scored_split(spark, data_dir))
 
 
 def accuracy_summary(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Backtest accuracy per series over a local date range."""
     return bt.accuracy_summary(backtest(spark, data_dir), start, end)
 
 
 def monthly_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly actual and predicted mean price per series, with the deviation of the means."""
     return bt.monthly_comparison(backtest(spark, data_dir))
 
 
 def period_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean prediction for a day, a week and a month, and the month's actual mean; written."""
     out = bt.period_averages(_scored_split(spark, data_dir))
     return write_and_reload(spark, out, f"{session.output_dir(spark, 'periods')}/period_averages")
 
@@ -429,6 +484,7 @@ def forecast_day(spark: SparkSession, data_dir: str, day: str = DEFAULT_TARGET_D
 
 
 def daily_forecast_stats(spark: SparkSession, data_dir: str, day: str = DEFAULT_TARGET_DAY) -> DataFrame:
+    """Mean, highest and lowest forecast price of the target day per series."""
     return serving.daily_forecast_stats(forecast_day(spark, data_dir, day))
 
 
