@@ -1,14 +1,12 @@
 """Session helpers: UTC pinning and the shared output folder.
 
 Jobs that write tables put them under the cluster's shared checkpoint
-folder (``spark.checkpoint.dir``), which every executor can reach. Only
-when the session names none (a local run or a test) is a folder made.
+folder (``spark.checkpoint.dir``), which every executor can reach. A
+session that names none gets a folder in its warehouse, which is shared too.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,15 +15,13 @@ from gridcast.functions.timefn import pin_utc
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; one is set only when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder; one in the warehouse when unset."""
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="gridcast-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared"
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -41,12 +37,3 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
