@@ -36,6 +36,13 @@ def _powers(factor: int, n: int, known: dict = {}) -> np.ndarray:
     return known[factor][:n]
 
 
+def prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums and factors such that (sums[b] - sums[a]) * factors[a] is a hash of data[a:b]."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * _powers(_FACTOR, len(data)), out=sums[1:])
+    return sums, _powers(_INVERSE, len(data) + 1)
+
+
 @dataclass
 class Texts:
     """Some documents' bytes: document i has data[bounds[i]:bounds[i + 1]]."""
