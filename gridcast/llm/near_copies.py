@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm.common import read_documents, stored
@@ -240,9 +240,10 @@ def near_copies(docs: DataFrame, *, size: int = 5, threshold: float = 0.8) -> Da
     equal = sets.where("n > 0").groupBy("code", "code2", "n").agg(F.min("doc_id").alias("node"))
     nodes = sets.join(equal.where("node IS NOT NULL").select(F.col("node").alias("doc_id"), "code", "code2"), ["doc_id", "code", "code2"]).select(
         F.col("doc_id").alias("node"), "n", F.explode("meet").alias("meet"))
-    places = nodes.select("node", F.explode("meet.keys").alias("key"))
-    common = places.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key")
-    meeting = nodes.select("node", "n", "meet.bits", F.explode("meet.keys").alias("key")).join(common, "key")
+    nodes = nodes.select("node", "n", "meet.*", F.length("meet.bits").alias("width"))
+    places = nodes.select("node", "width", F.explode("keys").alias("key"))
+    shared = places.withColumn("times", F.count("*").over(Window.partitionBy("key"))).where("times > 1").drop("times")
+    meeting = shared.join(nodes.select("node", "width", "n", "bits"), ["node", "width"])
     near = meeting.repartition("key").sortWithinPartitions("key").mapInArrow(candidate_links(threshold), "a long, b long")
     clusters = stored(components(near), "clusters")
 
