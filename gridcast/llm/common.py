@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,3 +48,23 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn_from:
     )
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.join(F.broadcast(ids), "doc_id").select("text", "label").toPandas()
+
+
+def sorted_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Tables of whole groups from batches that are sorted by ``keys``."""
+    kept: list[pa.RecordBatch] = []
+    for b in batches:
+        if not len(b):
+            continue
+        columns = [b[k].to_numpy() for k in keys]
+        if kept and any(kept[-1][k][-1].as_py() != c[0] for k, c in zip(keys, columns)):
+            yield pa.Table.from_batches(kept)
+            kept = []
+        changes = np.flatnonzero(np.logical_or.reduce([c[1:] != c[:-1] for c in columns])) + 1 if len(b) > 1 else []
+        if len(changes):
+            yield pa.Table.from_batches([*kept, b.slice(0, changes[-1])])
+            kept = [b.slice(changes[-1])]
+        else:
+            kept.append(b)
+    if kept:
+        yield pa.Table.from_batches(kept)

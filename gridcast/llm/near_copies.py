@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.llm.common import read_documents, stored
+from gridcast.llm.common import read_documents, sorted_runs, stored
 from gridcast.llm.components import components
 from gridcast.llm.words import Texts, Words, mix64, texts, words
 
@@ -119,26 +119,6 @@ class Groups:
         return a != b
 
 
-def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Tables of whole groups from batches that are sorted by ``keys``."""
-    kept: list[pa.RecordBatch] = []
-    for b in batches:
-        if not len(b):
-            continue
-        columns = [b[k].to_numpy() for k in keys]
-        if kept and any(kept[-1][k][-1].as_py() != c[0] for k, c in zip(keys, columns)):
-            yield pa.Table.from_batches(kept)
-            kept = []
-        changes = np.flatnonzero(np.logical_or.reduce([c[1:] != c[:-1] for c in columns])) + 1 if len(b) > 1 else []
-        if len(changes):
-            yield pa.Table.from_batches([*kept, b.slice(0, changes[-1])])
-            kept = [b.slice(changes[-1])]
-        else:
-            kept.append(b)
-    if kept:
-        yield pa.Table.from_batches(kept)
-
-
 def candidate_links(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Connects the nodes that meet under a key and whose bitmaps allow a link."""
     def of_group(nodes: np.ndarray, sizes: np.ndarray, bits: np.ndarray, groups: Groups) -> Iterator[tuple[int, int]]:
@@ -158,7 +138,7 @@ def candidate_links(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], It
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = Groups()
-        for table in runs(batches, ["key"]):
+        for table in sorted_runs(batches, ["key"]):
             keys, nodes, sizes = (table[c].to_numpy() for c in ("key", "node", "n"))
             cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
             bitmaps, found = table["bits"].to_pylist(), []
@@ -264,7 +244,7 @@ def near_copies(docs: DataFrame, *, size: int = 5, threshold: float = 0.8) -> Da
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = ["root", "low", "high"]
-        for table in runs(batches, keys):
+        for table in sorted_runs(batches, keys):
             ids = np.stack([table[k].to_numpy() for k in keys])
             cuts = [0, *(np.flatnonzero((ids[:, 1:] != ids[:, :-1]).any(0)) + 1).tolist(), ids.shape[1]]
             nodes, grams, found = table["node"].to_pylist(), table["grams"], []

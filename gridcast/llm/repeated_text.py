@@ -14,10 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.llm.common import read_documents, stored
+from gridcast.llm.common import read_documents, sorted_runs, stored
 from gridcast.llm.words import Texts, mix64, prefix_sums, texts
 
 LENGTH, GRAM = 400, 32
@@ -89,24 +89,22 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     found = stored(docs.select("key", "text").mapInArrow(split, "key binary, start long, starts long, anchor long, code long"), "segments")
     classes = found.groupBy("anchor", "code").agg(F.count("*").alias("times"), F.min(F.struct("key", "start", "starts")).alias("one"))
-    classes = stored(classes, "segment_classes")
-    mixed = classes.groupBy("anchor").agg(F.count("*").alias("classes")).where("classes > 1").select("anchor")
-    wanted = classes.join(mixed, "anchor").groupBy("one.key").agg(F.collect_list(F.struct("anchor", "code", "one.start", "one.starts")).alias("wanted"))
+    classes = classes.withColumn("others", F.count("*").over(Window.partitionBy("anchor")) - 1)
+    classes = stored(classes.where("times > 1 OR others > 0"), "segment_classes")
+    wanted = classes.where("others > 0").groupBy("one.key").agg(F.collect_list(F.struct("anchor", "code", "one.start", "one.starts")).alias("wanted"))
     whole = F.col("text").cast("binary")
     cut = docs.select("key", "text").join(wanted, "key").select(F.explode(F.transform("wanted", lambda x: F.struct(
         x["anchor"].alias("anchor"), x["code"].alias("code"), x["starts"].alias("starts"),
         F.substring(whole, (x["start"] + 1).cast("int"), (x["starts"] + length - 1).cast("int")).alias("part")))).alias("x")).select("x.*")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from gridcast.llm.near_copies import runs
-
-        for table in runs(batches, ["anchor"]):
+        for table in sorted_runs(batches, ["anchor"]):
             out = found_again(table["anchor"].to_numpy(), table["starts"].to_numpy(), table["part"].to_pylist(), length)
             pairs = [[{"first": a, "last": b} for a, b in x] for x in out]
             kind = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
             yield from pa.table([table["anchor"], table["code"], pa.array(pairs, kind)], ["anchor", "code", "runs"]).to_batches()
 
-    partly = cut.dropDuplicates(["anchor", "code"]).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    partly = cut.repartition("anchor").dropDuplicates(["anchor", "code"]).sortWithinPartitions("anchor").mapInArrow(
         compare, "anchor long, code long, runs array<struct<first: long, last: long>>").where("size(runs) > 0")
     often = classes.where("times > 1").select("anchor", "code", F.lit(True).alias("often"))
     judged = often.join(partly, ["anchor", "code"], "full")
