@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,7 +69,6 @@ class Model:
     counts: np.ndarray
     n_tokens: int
     n_words: int
-    weights: np.ndarray | None = None  # how far to trust pairs, by the level of the first word's count
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each n-gram's count; 0 where the filter has none."""
@@ -104,12 +104,13 @@ class Model:
         return {"of": of, "word": current, "exact": exact[back], "among": among[back], "count": count[back],
                 "before": before, "pair": self.levels(some)[at]}
 
-    def log_probability(self, x: dict[str, np.ndarray]) -> np.ndarray:
+    def log_probability(self, x: dict[str, np.ndarray], weights: np.ndarray) -> np.ndarray:
         """log10 of each token's probability: a mix of how often it follows the word
-        before and how often it comes at all."""
+        before and how often it comes at all. ``weights``: how far to trust the
+        former, by the level of the count of the word before."""
         single = (x["count"] + 1) / (self.n_tokens + self.n_words + 1)
         follows = np.minimum(self.typical[x["pair"]] / np.maximum(x["before"], 1), 1)
-        trust = self.weights[level_of(np.maximum(x["before"], 1))]
+        trust = weights[level_of(np.maximum(x["before"], 1))]
         return np.log10(trust * follows + (1 - trust) * single)
 
 
@@ -174,10 +175,8 @@ def gather(docs: DataFrame, filter_bits: int, parts: int) -> DataFrame:
         total, "part long, words array<long>, times array<long>, bits binary, first_level long, level_n array<long>, level_sum array<long>")
 
 
-def fit_weights(docs: DataFrame, model: Model) -> np.ndarray:
+def fit_weights(docs: DataFrame, shared: Broadcast) -> np.ndarray:
     """By level of the word before: the share of pairs that occur again elsewhere."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, again = np.zeros(LEVELS), np.zeros(LEVELS)
         for b in batches:
@@ -195,8 +194,9 @@ def fit_weights(docs: DataFrame, model: Model) -> np.ndarray:
     return weights
 
 
-def train(docs: DataFrame, filter_bits: int = 1 << 29, frequent_words: int = 1 << 20) -> tuple[Model, DataFrame]:
-    """The model of all texts, and the table of their words' counts (word, n).
+def train(docs: DataFrame, filter_bits: int = 1 << 29, frequent_words: int = 1 << 20) -> tuple[Broadcast, np.ndarray, DataFrame]:
+    """The model of all texts, sent to the workers, its weights, and the table of
+    their words' counts (word, n).
 
     At most ``filter_bits`` bits and ``frequent_words`` counts go to the workers."""
     parts = max(16, docs.rdd.getNumPartitions() // 2)  # grows with the input, so that each part fits a task
@@ -212,24 +212,26 @@ def train(docs: DataFrame, filter_bits: int = 1 << 29, frequent_words: int = 1 <
     top = counts.where(size >= least).toPandas() if frequent else counts.limit(0).toPandas()
     vocabulary = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(vocabulary)
-    rows = ranges.select("part", "bits", "first_level", "level_n", "level_sum").toPandas().set_index("part")
-    if not len(rows):
-        return Model(np.zeros((1, 1), np.uint8), np.ones(1, int), np.zeros(LEVELS), np.array([END]), np.zeros(1, int), 0, 0, np.zeros(LEVELS)), counts
-    bits = np.zeros((parts, len(rows["bits"].iloc[0])), np.uint8)
-    first_level = np.ones(parts, np.int64)
-    for part, r in rows.iterrows():
-        bits[part], first_level[part] = np.frombuffer(r["bits"], np.uint8), r["first_level"]
-    typical = np.stack(rows["level_sum"].to_list()).sum(0) / np.maximum(np.stack(rows["level_n"].to_list()).sum(0), 1)
-    model = Model(bits, first_level, typical, vocabulary[order], top["n"].to_numpy()[order], n_tokens, n_words)
-    model.weights = fit_weights(docs, model)
-    return model, counts
-
-
-def score_texts(docs: DataFrame, model: Model, counts: DataFrame, *keep: Column) -> DataFrame:
+    times = top["n"].to_numpy()[order]
+    vocabulary = vocabulary[order] if frequent else np.array([END])
+    times = times if frequent else np.zeros(1, np.int64)
+    del top
+    bits, first_level = np.zeros((parts, 8), np.uint8), np.ones(parts, np.int64)
+    level_n, level_sum = np.zeros(LEVELS), np.zeros(LEVELS)
+    for r in ranges.select("part", "bits", "first_level", "level_n", "level_sum").toLocalIterator():
+        if bits.shape[1] != len(r["bits"]):
+            bits = np.zeros((parts, len(r["bits"])), np.uint8)
+        bits[r["part"]], first_level[r["part"]] = np.frombuffer(r["bits"], np.uint8), r["first_level"]
+        level_n, level_sum = level_n + r["level_n"], level_sum + r["level_sum"]
+    model = Model(bits, first_level, level_sum / np.maximum(level_n, 1), vocabulary, times, n_tokens, n_words)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return shared, fit_weights(docs, shared), counts
+
+
+def score_texts(docs: DataFrame, shared: Broadcast, weights: np.ndarray, counts: DataFrame, *keep: Column) -> DataFrame:
     """doc_id, the ``keep`` columns, n_tokens, n_known, base_score and score of every row.
 
     An empty or NULL text is a single end. Words never counted have add-one mass."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     picked = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), *keep).alias("row"), "text")
     schema = picked.select("row").schema.add("n_tokens", "long").add("n_frequent", "long").add("logs", "double").add("score", "double").add("rare", T.ArrayType(T.LongType()))
 
@@ -242,13 +244,13 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame, *keep: Column)
                 yield pa.record_batch([
                     b["row"].slice(t.first, len(t)), pa.array(np.diff(x["of"])), pa.array(sums(x["among"].astype(np.int64), x["of"])),
                     pa.array(sums(np.where(x["among"], np.log10(x["exact"] + 1), 0), x["of"])),
-                    pa.array(sums(shared.value.log_probability(x), x["of"])),
+                    pa.array(sums(shared.value.log_probability(x, weights), x["of"])),
                     pa.ListArray.from_arrays(pa.array(where), pa.array(x["word"][rare].view(np.int64)))], schema.names)
 
     scored = stored(picked.mapInArrow(run, schema).withColumn("key", F.monotonically_increasing_id()), "text_scores")
     rest = scored.select("key", F.explode("rare").alias("word")).groupBy("key", "word").agg(F.count("*").alias("times"))
     rest = rest.join(counts, "word").groupBy("key").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs"))
-    mass = math.log10(model.n_tokens + model.n_words + 1)
+    mass = math.log10(shared.value.n_tokens + shared.value.n_words + 1)
     return scored.join(rest, "key", "left").select(
         "row.*", "n_tokens", (F.col("n_frequent") + F.coalesce("more", F.lit(0))).alias("n_known"),
         (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * mass).alias("base_score"), "score")
@@ -259,6 +261,6 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows with a NULL id are never held out."""
     docs = read_documents(spark, data_dir)
     held_out = F.coalesce(id_remainder(7) == 2, F.lit(False))
-    model, counts = train(docs.where(~held_out))
-    return score_texts(docs, model, counts, held_out.alias("held_out")).select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    model, weights, counts = train(docs.where(~held_out))
+    return score_texts(docs, model, weights, counts, held_out.alias("held_out")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.value.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
