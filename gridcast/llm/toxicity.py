@@ -10,7 +10,7 @@ pass learns from the window of every text that currently looks worst."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -176,14 +176,28 @@ class ToxicityModel:
         return sigmoid(self.slope * self.worst(t).astype(np.float64) + self.shift)
 
 
-def odds(ids: np.ndarray, documents: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Log-odds of the label given that an id occurs in a document, pulled to 0 for rare ids."""
-    documents, ids = np.divmod(np.unique((documents << WORD_BITS) | ids), 1 << WORD_BITS)
-    share, seen = labels.mean(), np.bincount(ids, minlength=1 << WORD_BITS)
-    toxic = np.bincount(ids, labels[documents], 1 << WORD_BITS)
+def odds(pairs: Iterable[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> np.ndarray:
+    """Log-odds of the label given that an id occurs in a document, pulled to 0 for
+    rare ids. ``pairs``: documents and ids, each document in one part only."""
+    share, seen, toxic = labels.mean(), np.zeros(1 << WORD_BITS), np.zeros(1 << WORD_BITS)
+    for documents, ids in pairs:
+        documents, ids = np.divmod(np.unique((documents << WORD_BITS) | ids), 1 << WORD_BITS)
+        seen += np.bincount(ids, minlength=1 << WORD_BITS)
+        toxic += np.bincount(ids, labels[documents], 1 << WORD_BITS)
     return np.log((toxic + 10 * share) / (seen - toxic + 10 * (1 - share)) * (1 - share) / share)
 
 
+def characters(vocabulary: Vocabulary, documents: np.ndarray, numbers: np.ndarray, step: int = 128) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Documents and the character sequences of their words, a few documents at a time."""
+    sizes = np.diff(vocabulary.bounds)
+    cuts = np.searchsorted(documents, np.arange(0, documents.max(initial=0) + step + 1, step))
+    for a, b in zip(cuts, cuts[1:]):
+        some = numbers[a:b]
+        ends = np.cumsum(sizes[some])
+        at = np.repeat(vocabulary.bounds[some] - ends + sizes[some], sizes[some]) + np.arange(ends[-1] if len(ends) else 0)
+        yield np.repeat(documents[a:b], sizes[some]), vocabulary.chars[at]
+
+
 def calibrate(margins: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[float, float]:
     """Logistic line from margins to labels, by Newton's method with a slight ridge."""
     x = np.stack([margins, np.ones_like(margins)], 1).astype(np.float64)
@@ -208,11 +222,8 @@ def train(sample: list[str], labels: np.ndarray, epochs: int = 10, batch: int =
     document, number = np.divmod(np.unique(
         np.repeat(np.arange(len(of) - 1), np.diff(of) * WINDOW) * (len(vocabulary.ids) + 1) + rows.ravel()), len(vocabulary.ids) + 1)
     document, number = document[number < len(vocabulary.ids)], number[number < len(vocabulary.ids)]
-    w["word"][:, 0] = odds(vocabulary.ids[number], document, labels) / 2
-    sizes = np.diff(vocabulary.bounds)
-    at = np.repeat(vocabulary.bounds[number], sizes[number])
-    at += np.arange(len(at)) - np.repeat(np.cumsum(sizes[number]) - sizes[number], sizes[number])
-    w["char"][:, 0] = odds(vocabulary.chars[at], np.repeat(document, sizes[number]), labels)
+    w["word"][:, 0] = odds([(document, vocabulary.ids[number])], labels) / 2
+    w["char"][:, 0] = odds(characters(vocabulary, document, number), labels)
     means = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in w.items()}
     step = 0
     for epoch in range(epochs):
