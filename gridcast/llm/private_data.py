@@ -128,24 +128,25 @@ VOTES = ("form", "listed", "context")
 def estimate_labels(votes: dict[tuple[int, ...], int], steps: int = 100) -> dict[tuple[int, ...], float]:
     """The chance that spans with a kind and votes (kind, form, listed, context) are
     personal data, given how often each combination occurs. Each kind has a share of
-    its own and each labeller a rate of votes for either class; mild priors say that
-    certain kinds mostly are, others mostly not, and that labellers beat chance."""
-    share = [0.9 if k.certain else 0.2 for k in KINDS]
-    yes, no = [0.7] * len(VOTES), [0.2] * len(VOTES)
+    its own, and each labeller a rate of votes for true and for false spans of the
+    kind. Priors worth a fifth of the spans say that labellers beat chance; without
+    them, a kind whose spans all get the same votes would teach nothing."""
     belief: dict[tuple[int, ...], float] = {}
-    for _ in range(steps):
-        for key in votes:
-            likely, unlikely = share[key[0]], 1 - share[key[0]]
-            for vote, y, n in zip(key[1:], yes, no):
-                likely, unlikely = likely * (y if vote else 1 - y), unlikely * (n if vote else 1 - n)
-            belief[key] = likely / (likely + unlikely)
-        true, false = ({key: n * (b if side else 1 - b) for (key, n), b in zip(votes.items(), belief.values())} for side in (1, 0))
-        for k, kind in enumerate(KINDS):
-            t, f = (sum(n for key, n in x.items() if key[0] == k) for x in (true, false))
-            share[k] = (t + (9 if kind.certain else 2)) / (t + f + 10)
-        for v in range(len(VOTES)):
-            yes[v] = (sum(n for key, n in true.items() if key[1 + v]) + 7) / (sum(true.values()) + 10)
-            no[v] = (sum(n for key, n in false.items() if key[1 + v]) + 2) / (sum(false.values()) + 10)
+    for k, kind in enumerate(KINDS):
+        own = {key[1:]: n for key, n in votes.items() if key[0] == k}
+        total = sum(own.values())
+        prior, typical = 10 + total / 5, 0.9 if kind.certain else 0.4
+        share, rates = typical, ([0.8] * len(VOTES), [0.1] * len(VOTES))
+        for _ in range(steps):
+            for key in own:
+                odds = share / (1 - share)
+                for vote, true, false in zip(key, *rates):
+                    odds *= true / false if vote else (1 - true) / (1 - false)
+                belief[(k, *key)] = odds / (1 + odds)
+            sides = [{key: n * abs(other - belief[(k, *key)]) for key, n in own.items()} for other in (0, 1)]
+            share = (sum(sides[0].values()) + typical * prior) / (total + prior)
+            rates = tuple([(sum(n for key, n in side.items() if key[v]) + mean * prior) / (sum(side.values()) + prior)
+                           for v in range(len(VOTES))] for side, mean in zip(sides, (0.8, 0.1)))
     return belief
 
 
