@@ -26,7 +26,7 @@ from gridcast.plans import backtest as bt
 from gridcast.plans import features as ft
 from gridcast.plans import market as mk
 from gridcast.plans import model as ml
-from gridcast.plans import naive, projection, serving
+from gridcast.plans import naive, past, projection, serving
 from gridcast.plans.inputs import Landings
 from gridcast.sources import day_plans, gas, weather
 from gridcast.sources.landing import latest_landing, read_table
@@ -39,6 +39,12 @@ def _land(spark: SparkSession, data_dir: str) -> Landings:
     return Landings(spark, data_dir)
 
 
+def _home(spark: SparkSession, data_dir: str, job: str) -> str:
+    """The one place for a job's tables of a data folder; a rerun overwrites them."""
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{session.output_dir(spark, job, fresh=False)}/{key}"
+
+
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return _land(spark, data_dir).clean("dam_prices")
 
@@ -48,7 +54,7 @@ def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_market_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean all six hourly feeds into year-partitioned tables; returns the price table."""
     land = _land(spark, data_dir)
-    out = session.output_dir(spark, "clean_feeds")
+    out = _home(spark, data_dir, "clean_feeds")
     for feed in HOURLY_FEEDS:
         write_table(land.clean(feed, with_year=True), f"{out}/{feed}", partition_by=["year"])
     return spark.read.parquet(f"{out}/dam_prices").select(KEY, TS, "price", F.col("year").cast("int"))
@@ -207,14 +213,6 @@ def supply_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return _market_features(spark, data_dir, ["demand_supply_ratio", "pi_offer_ratio"])
 
 
-def select_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ordered model inputs, taken from the feature table's schema."""
-    feats = ft.feature_table(_market(spark, data_dir))
-    names = ft.model_inputs(feats.columns)
-    ft.check_inputs(feats, names)
-    return spark.createDataFrame([(n, i + 1) for i, n in enumerate(names)], "feature string, position int")
-
-
 def time_holdout_split(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Each feature row marked as training or held-out test by a per-series cutoff."""
     return ft.holdout_split(ft.feature_table(_market(spark, data_dir)), days).select(KEY, TS, "cutoff", "is_test")
@@ -366,7 +364,11 @@ def input_provenance(spark: SparkSession, data_dir: str, day: str = DEFAULT_TARG
 
 def _future(land: Landings, day: str, history: DataFrame | None = None) -> DataFrame:
     history = history if history is not None else _history(land)
-    wx = weather.forecast_weather(land.raw("weather_payloads"), land.raw("weather_sites"), day)
+    payloads, sites = land.raw("weather_payloads"), land.raw("weather_sites")
+    if payloads is None or sites is None:
+        wx = weather.default_weather(history, day)
+    else:
+        wx = weather.forecast_weather(payloads, sites, day)
     return serving.future_inputs(history, _day_plans(land, day), wx, day)
 
 
@@ -384,14 +386,7 @@ def overlay_future(spark: SparkSession, data_dir: str, day: str = DEFAULT_TARGET
 
 # ---------------------------------------------------------------- model
 
-# Boosting settings of the registered model jobs: the default learning
-# rate, depth and sampling, with a budget of 100 rounds (early stopping with
-# patience 50 still applies within it). ``ml.BoostingParams()`` is the full
-# 1000-round setting.
-MODEL_PARAMS = ml.BoostingParams(max_trees=100)
-
-
-def train(spark: SparkSession, data_dir: str, out: str, params: ml.BoostingParams = MODEL_PARAMS,
+def train(spark: SparkSession, data_dir: str, out: str, params: ml.BoostingParams = ml.BoostingParams(),
           holdout_days: int = 30, validation_days: int | None = None) -> DataFrame:
     """Market and feature tables, the pooled model and its training record,
     all written under ``out``; returns the record. Early stopping watches the
@@ -412,33 +407,35 @@ def train(spark: SparkSession, data_dir: str, out: str, params: ml.BoostingParam
     return spark.read.schema(record.schema).json(f"{out}/record")
 
 
-def retrain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Market and feature tables, the pooled model and its training record, in a fresh folder."""
-    return train(spark, data_dir, session.output_dir(spark, "retrain"))
+def retrain(spark: SparkSession, data_dir: str, params: ml.BoostingParams = ml.BoostingParams()) -> DataFrame:
+    """Market and feature tables, the pooled model and its training record. They
+    replace those of the data folder's last training and serve all model jobs."""
+    return train(spark, data_dir, _home(spark, data_dir, "models"), params)
 
 
-def _model_home(spark: SparkSession, data_dir: str, params: ml.BoostingParams = MODEL_PARAMS) -> str:
-    """The stored model for a data folder and settings, trained on first use."""
-    key = hashlib.sha1(f"{data_dir.rstrip('/')}|{params}".encode()).hexdigest()[:16]
-    home = f"{session.output_dir(spark, 'models', fresh=False)}/{key}"
+def _model_home(spark: SparkSession, data_dir: str) -> str:
+    """Where the data folder's model is kept; trains one if there is none. The
+    record is written last, so a training that stopped midway doesn't count."""
+    home = _home(spark, data_dir, "models")
     try:
-        spark.read.json(f"{home}/record").schema
-    except AnalysisException:
-        train(spark, data_dir, home, params)
+        spark.read.json(f"{home}/record")
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
+            raise
+        retrain(spark, data_dir)
     return home
 
 
 def _scored_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{_model_home(spark, data_dir)}/scored_split")
+    """Today's feature rows, marked as training or test, with the stored model's prices."""
+    model = ml.load_model(f"{_model_home(spark, data_dir)}/model")
+    split = ft.holdout_split(ft.feature_table(_market(spark, data_dir)))
+    return write_and_reload(spark, ml.score(model, split), f"{session.output_dir(spark, 'scored')}/scored")
 
 
 def score_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores the stored feature table with the stored model; writes the result."""
-    home = _model_home(spark, data_dir)
-    model = ml.load_model(f"{home}/model")
-    feats = spark.read.parquet(f"{home}/feature_table")
-    scored = ml.score(model, feats).select(KEY, TS, "price", "predicted_price")
-    return write_and_reload(spark, scored, f"{session.output_dir(spark, 'scored')}/scored")
+    """The stored model's price for every row of the current feature table; written."""
+    return _scored_split(spark, data_dir).select(KEY, TS, "price", "predicted_price")
 
 
 def holdout_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -492,6 +489,7 @@ def daily_forecast_stats(spark: SparkSession, data_dir: str, day: str = DEFAULT_
 
 def _write_report(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
     out = f"{session.output_dir(spark, 'reports')}/{name}"
+    report = materialise(report)
     write_table(report.repartition(KEY).sortWithinPartitions(KEY, "local_time"), out, partition_by=[KEY], fmt="csv")
     return report
 
@@ -516,3 +514,27 @@ def export_forecast_report(spark: SparkSession, data_dir: str, day: str = DEFAUL
     report = fc.select(KEY, local_hour_label(F.col(TS)).alias("local_time"),
                        *[F.round(c, 2).alias(c) for c in amounts], "is_estimated", "imputed")
     return _write_report(spark, report, "forecast")
+
+
+# ---------------------------------------------------------------- past forecasts and trainings
+
+def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each past day-ahead forecast beside the price that cleared later."""
+    return past.forecast_vs_actual(read_table(spark, data_dir, "issued_forecasts"), _prices(spark, data_dir))
+
+
+def training_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All readable training records, newest first within each model folder; the
+    number of unreadable ones is written beside them."""
+    records = past.parse_records(read_table(spark, data_dir, "training_records"))
+    out = session.output_dir(spark, "records")
+    write_table(past.unreadable_records(records), f"{out}/unreadable")
+    return past.record_history(records)
+
+
+def stored_training_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record of the data folder's last training, read like any other."""
+    home = _model_home(spark, data_dir)
+    texts = spark.read.text(f"{home}/record").select(
+        F.lit(0).cast("long").alias("record_id"), F.lit(home).alias("model_folder"), F.col("value").alias("record"))
+    return past.record_history(past.parse_records(texts))

@@ -50,18 +50,20 @@ def join_optional(spine: DataFrame, sides: list[DataFrame | None]) -> DataFrame:
     return out.select(KEY, TS, *MARKET_COLUMNS)
 
 
+def _has_required():
+    return reduce(operator.and_, [F.col(present_flag(f)) for f in REQUIRED_FEEDS])
+
+
 def _wide_required(land: Landings) -> DataFrame:
     """All hourly feeds aligned in one aggregate, kept where the required
     feeds all have the hour."""
-    for f in REQUIRED_FEEDS:
-        land.raw(f)  # a missing required feed fails here
-    wide = land.wide_feeds()
-    return wide.where(reduce(operator.and_, [F.col(present_flag(f)) for f in REQUIRED_FEEDS]))
+    return land.wide_feeds().where(_has_required())
 
 
 def required_spine(land: Landings) -> DataFrame:
     """Hours present in price, load plan and generation plan, with their measures."""
-    return _wide_required(land).select(KEY, TS, *REQUIRED_COLUMNS)
+    wide = land.wide_feeds(REQUIRED_FEEDS)
+    return wide.where(_has_required()).select(KEY, TS, *REQUIRED_COLUMNS)
 
 
 def joined_feeds(land: Landings) -> DataFrame:

@@ -65,6 +65,12 @@ def site_mean(hours: DataFrame, sites: DataFrame) -> DataFrame:
     return assigned.groupBy(KEY, TS).agg(*[exact_mean(c).alias(c) for c in WEATHER_MEASURES])
 
 
+def default_weather(series: DataFrame, day: str, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The fixed default weather on every hour of local ``day`` for each series."""
+    grid = day_grid(series.select(KEY).distinct(), day, zone)
+    return grid.select(KEY, TS, *[F.lit(v).alias(c) for c, v in DEFAULT_WEATHER.items()], F.lit(True).alias("is_default"))
+
+
 def forecast_weather(payloads: DataFrame, sites: DataFrame, day: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """Hourly weather of local ``day`` per series in ``sites``.
 
@@ -86,7 +92,7 @@ def forecast_weather(payloads: DataFrame, sites: DataFrame, day: str, zone: str
         .agg(F.max(F.struct("fetched_at", "payload_id", "hourly")).alias("_p"))
     )
     hourly = F.col("_p.hourly")
-    n = F.when(hourly.time.isNotNull(), F.size(hourly.time)).otherwise(F.size(hourly.temperature_2m))
+    n = F.when(hourly.time.isNotNull(), F.size(hourly.time)).otherwise(F.greatest(*[F.size(hourly[a]) for a in WEATHER_ARRAYS]))
     idx = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
 
     def hour_of(i):
