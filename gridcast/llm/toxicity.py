@@ -10,7 +10,7 @@ pass learns from the window of every text that currently looks worst."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,6 +59,17 @@ class Vocabulary:
         rows = np.concatenate([w["word"][self.ids], means], 1, dtype=np.float32)
         return np.concatenate([rows, np.zeros((1, rows.shape[1]), np.float32)])
 
+    def part(self, rows: np.ndarray) -> tuple[Vocabulary, np.ndarray]:
+        """The words that ``rows`` use, and the rows by their new numbers."""
+        used, at = np.unique(rows, return_inverse=True)
+        if used[-1] != len(self.ids):
+            used = np.append(used, len(self.ids))
+        used = used[:-1]
+        sizes = self.bounds[used + 1] - self.bounds[used]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        chars = self.chars[np.repeat(self.bounds[used] - ends[:-1], sizes) + np.arange(ends[-1])]
+        return Vocabulary(self.ids[used], chars, ends), at.reshape(rows.shape)
+
 
 def sequences(data: np.ndarray, at: np.ndarray, place: np.ndarray) -> np.ndarray:
     """Hashed id of the characters that end at each byte ``at``, the ``place``-th of its word."""
@@ -83,10 +94,10 @@ def windows(t: Texts) -> tuple[Vocabulary, np.ndarray, np.ndarray]:
     per_doc = 1 + np.maximum(0, -(-(n - WINDOW) // STRIDE))
     of = np.concatenate([[0], np.cumsum(per_doc)])
     start = np.repeat(w.of[:-1], per_doc) + STRIDE * (np.arange(of[-1]) - np.repeat(of[:-1], per_doc))
-    places = start[:, None] + np.arange(WINDOW)
-    padded = places >= np.repeat(w.of[1:], per_doc)[:, None]
-    numbers = np.append(number, len(first))
-    return vocabulary, np.where(padded, len(first), numbers[np.where(padded, -1, places)]), of
+    numbers = np.append(number, len(first)).astype(np.int32)
+    places = start.astype(np.int32)[:, None] + np.arange(WINDOW, dtype=np.int32)
+    places[places >= np.repeat(w.of[1:], per_doc)[:, None]] = len(number)
+    return vocabulary, numbers[places], of
 
 
 def forward(w: dict, vectors: np.ndarray, rows: np.ndarray, keep: bool = False):
@@ -116,6 +127,16 @@ def forward(w: dict, vectors: np.ndarray, rows: np.ndarray, keep: bool = False):
     return (margin, (both, steps, hs, focus, pooled)) if keep else margin
 
 
+def worst_word(w: dict, vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return vectors[:, [0, WORD_SIZE]].sum(1)[rows].max(1)
+
+
+def margins_of(w: dict, vocabulary: Vocabulary, rows: np.ndarray, measure: Callable = forward) -> np.ndarray:
+    """Margins of any number of windows, with the vectors of a few at a time."""
+    parts = (vocabulary.part(rows[k:k + BATCH]) for k in range(0, len(rows), BATCH))
+    return np.concatenate([measure(w, part.vectors(w), at) for part, at in parts])
+
+
 def sum_by(keys: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
     """Sums of the rows with each key from 0 to n - 1."""
     out = np.zeros((n, rows.shape[1]), np.float32)
@@ -216,37 +237,27 @@ def train(sample: list[str], labels: np.ndarray, epochs: int = 10, batch: int =
     if len(set(labels.tolist())) < 2:
         share = float(np.clip(labels.mean() if len(labels) else 0.0, 1e-3, 1 - 1e-3))
         return ToxicityModel(model.weights, 0.0, float(np.log(share / (1 - share))))
-    whole = list(texts(pa.array(sample, pa.string()), 1 << 62))[0]
-    vocabulary, rows, of = windows(whole)
+    vocabulary, rows, of = windows(next(texts(pa.array(sample, pa.string()), 1 << 62)))
     w, draw = model.weights, np.random.default_rng(seed)
-    document, number = np.divmod(np.unique(
-        np.repeat(np.arange(len(of) - 1), np.diff(of) * WINDOW) * (len(vocabulary.ids) + 1) + rows.ravel()), len(vocabulary.ids) + 1)
-    document, number = document[number < len(vocabulary.ids)], number[number < len(vocabulary.ids)]
+    used = [np.unique(rows[a:b]) for a, b in zip(of[:-1], of[1:], strict=True)]
+    used = [x[x < len(vocabulary.ids)] for x in used]
+    document, number = np.repeat(np.arange(len(used)), [len(x) for x in used]), np.concatenate(used)
     w["word"][:, 0] = odds([(document, vocabulary.ids[number])], labels) / 2
     w["char"][:, 0] = odds(characters(vocabulary, document, number), labels)
     means = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in w.items()}
     step = 0
     for epoch in range(epochs):
-        if epoch:
-            vectors = vocabulary.vectors(w)
-            margins = np.concatenate([forward(w, vectors, rows[k:k + BATCH]) for k in range(0, len(rows), BATCH)])
-        else:  # before the first pass, a window is as bad as its worst word
-            margins = vocabulary.vectors(w)[:, [0, WORD_SIZE]].sum(1)[rows].max(1)
+        # before the first pass, a window is as bad as its worst word
+        margins = margins_of(w, vocabulary, rows, forward if epoch else worst_word)
         worst = np.array([a + np.argmax(margins[a:b]) for a, b in zip(of[:-1], of[1:], strict=True)])
         order = draw.permutation(len(labels))
         for k in range(0, len(order), batch):
             some = order[k:k + batch]
-            used, at = np.unique(rows[worst[some]], return_inverse=True)
-            if used[-1] != len(vocabulary.ids):
-                used = np.append(used, len(vocabulary.ids))
-            sizes = np.diff(vocabulary.bounds)[used[:-1]]
-            ends = np.concatenate([[0], np.cumsum(sizes)])
-            chars = vocabulary.chars[np.repeat(vocabulary.bounds[used[:-1]] - ends[:-1], sizes) + np.arange(ends[-1])]
-            part = Vocabulary(vocabulary.ids[used[:-1]], chars, ends)
+            part, at = vocabulary.part(rows[worst[some]])
             vectors = part.vectors(w)
             hidden = draw.random(len(vectors)) < unknown  # as if never seen, so that characters must do
             vectors[hidden, :WORD_SIZE] = 0
-            margin, kept = forward(w, vectors, at.reshape(-1, WINDOW), keep=True)
+            margin, kept = forward(w, vectors, at, keep=True)
             slopes = gradients(w, part, vectors, kept, ((sigmoid(margin) - labels[some]) / len(some)).astype(np.float32))
             step += 1
             for name, g in slopes.items():
@@ -254,7 +265,7 @@ def train(sample: list[str], labels: np.ndarray, epochs: int = 10, batch: int =
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
                 w[name] -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
-    model.slope, model.shift = calibrate(model.worst(whole), labels)
+    model.slope, model.shift = calibrate(np.maximum.reduceat(margins_of(w, vocabulary, rows), of[:-1]), labels)
     return model
 
 
