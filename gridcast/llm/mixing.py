@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.common import let, read_documents
+from gridcast.llm.common import let, read_documents, stored
 
 #: A Poisson mean above this is split into equal parts, drawn apart and summed.
 PART = 16.0
 #: Counts tabulated for one part; the chance to exceed them is below 1e-30.
 TABLE = 96
+#: Up to so many sources, their tables (under 1 kB each) are sent to the documents rather than joined by a shuffle.
+FEW_SOURCES = 10_000
 
 
 def uniform(*parts: Column) -> Column:
@@ -65,9 +67,12 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     Takes any columns and returns the same ones. Identical rows draw alike; NULL
     texts and ids are drawn like others. A source missing from ``rates`` (source,
     rate) gets no copies."""
+    rates = stored(rates, "source_rates")
     parts = F.greatest(F.ceil(F.col("rate") / PART).cast("int"), F.lit(1))
     tables = rates.select(F.col("source").alias("_source"), parts.alias("_parts"), "rate").select(
         "_source", "_parts", poisson_table(F.col("rate") / F.col("_parts")).alias("_table"))
+    if rates.count() <= FEW_SOURCES:
+        tables = F.broadcast(tables)
     rows = docs.select(F.struct("*").alias("_row"), F.col("source").alias("_of"),
                        F.xxhash64(F.lit(seed), "doc_id", "text").alias("_key"))
     drawn = rows.join(tables, F.col("_of").eqNullSafe(F.col("_source")))
