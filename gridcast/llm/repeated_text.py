@@ -5,8 +5,8 @@ else. Strings are brought together by content: of the short grams in a string, t
 one with the smallest hash is its anchor, so equal strings have equal anchors,
 wherever they start. Neighbouring strings mostly share theirs and travel as one
 segment. Equal segments are counted, not compared. Only segments that share an
-anchor with different ones are sent on with their text, and there each of their
-strings is looked for among the others'."""
+anchor with different ones are sent on with their text. There all suffixes are
+sorted by induction, which makes equal strings neighbours."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm.common import read_documents, sorted_runs, stored
+from gridcast.llm.suffixes import sorted_suffixes
 from gridcast.llm.words import Texts, mix64, prefix_sums, texts
 
 LENGTH, GRAM = 400, 32
@@ -55,20 +56,27 @@ def segments(t: Texts, length: int = LENGTH) -> dict[str, np.ndarray]:
             "code": mix64((total[high] - total[low]) * inverse[low]).view(np.int64)}
 
 
-def found_again(anchors: np.ndarray, starts: np.ndarray, parts: list[bytes], length: int) -> Iterator[list[tuple[int, int]]]:
+def found_again(starts: np.ndarray, parts: list[bytes], length: int) -> Iterator[list[tuple[int, int]]]:
     """For each segment, the runs (first start, last start) of its strings that some
-    other start in a segment with the same anchor has too."""
-    data = np.frombuffer(b"".join(parts), np.uint8)
-    total, inverse = prefix_sums(data)
-    begins = np.cumsum([0, *map(len, parts)])[:-1]
+    other start has too. In the sorted suffixes of all segments, equal strings are
+    neighbours."""
+    # No UTF-8 text has the bytes FF and FE; here they part the segments, end the text and sort first.
+    data = np.frombuffer(b"\xff".join([*parts, b"\xfe"]), np.uint8) + np.uint8(2)
+    begins = np.cumsum([0, *(len(x) + 1 for x in parts)])[:-1]
     of = np.repeat(np.arange(len(parts)), starts)
     place = np.arange(len(of)) - np.repeat(np.cumsum(starts) - starts, starts)
     at = begins[of] + place
-    codes = mix64((total[at + length] - total[at]) * inverse[at]) ^ mix64(anchors.view(np.uint64)[of])
-    order = np.argsort(codes)
-    same = codes[order][1:] == codes[order][:-1]
-    again = np.zeros(len(codes), bool)
-    again[order[1:][same]] = again[order[:-1][same]] = True
+    whole, again = np.zeros((2, len(data)), bool)
+    whole[at] = True
+    total, inverse = prefix_sums(data)
+    last = np.zeros(0, np.int64)
+    for some in sorted_suffixes(data, length):
+        some = np.append(last, some[whole[some]])
+        codes = (total[some + length] - total[some]) * inverse[some]
+        same = codes[1:] == codes[:-1]
+        again[some[1:][same]] = again[some[:-1][same]] = True
+        last = some[-1:]
+    again = again[at]
     edges = np.flatnonzero(np.diff(again, prepend=False) | (np.diff(of, prepend=-1) != 0))
     runs: list[list[tuple[int, int]]] = [[] for _ in parts]
     for a, b in zip(edges, np.append(edges[1:], len(again))):
@@ -99,7 +107,7 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in sorted_runs(batches, ["anchor"]):
-            out = found_again(table["anchor"].to_numpy(), table["starts"].to_numpy(), table["part"].to_pylist(), length)
+            out = found_again(table["starts"].to_numpy(), table["part"].to_pylist(), length)
             pairs = [[{"first": a, "last": b} for a, b in x] for x in out]
             kind = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
             yield from pa.table([table["anchor"], table["code"], pa.array(pairs, kind)], ["anchor", "code", "runs"]).to_batches()
