@@ -4,8 +4,9 @@ Counts of all words and word pairs are gathered over the whole corpus, each
 range of hashes in a task of its own. A count is kept by its order of magnitude:
 the filter holds the pair "n-gram, level" for every level up to the count's own,
 so a count is read by probing level after level until one is missing. The filter
-has a fixed size, which is what makes it safe to send to every worker. Pairs too
-rare to fit are left to the probabilities of their words.
+grows with the number of n-grams and leaves none out. What is sent to the workers
+at a time has a fixed limit: a larger filter goes to them in portions, and the
+levels found in each are kept with the texts until the last.
 
 Beside the model's score, each text gets its exact add-one unigram score. The
 most frequent words' counts are sent along with the filter; the rest, of which
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ from gridcast.llm.words import Texts, mix64, texts, words
 #: Stands for the end of a text, and as the word before the first.
 END = np.uint64(0x5851F42D4C957F2D)
 LEVELS = 48
-#: Filter bits for each "n-gram, level" at least, and probes for each.
-ROOM, PROBES = 6, 4
+#: Filter bits for each "n-gram, level", and probes for each.
+ROOM, PROBES = 12, 4
 FLUSH = 1 << 22
 
 
@@ -53,56 +54,66 @@ def level_of(counts: np.ndarray) -> np.ndarray:
     return np.minimum(np.frexp(counts.astype(np.float64))[1], LEVELS - 1)
 
 
-def probes(keys: np.ndarray, level: np.ndarray | int, parts: int, part_bits: int) -> np.ndarray:
+def probes(keys: np.ndarray, level: np.ndarray | int, part_bits: np.ndarray | int) -> np.ndarray:
     """Bit places within the keys' part of the filter, one row per probe."""
     seed = mix64(keys + np.asarray(level, np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
     step = (seed >> np.uint64(32)) | np.uint64(1)
-    return np.stack([((seed + np.uint64(k) * step) & np.uint64(0xFFFFFFFF)) * np.uint64(part_bits) >> np.uint64(32) for k in range(PROBES)])
+    return np.stack([((seed + np.uint64(k) * step) & np.uint64(0xFFFFFFFF)) * np.asarray(part_bits, np.uint64) >> np.uint64(32) for k in range(PROBES)])
+
+
+@dataclass
+class Filter:
+    """Some parts of the filter: their bytes, where each begins, and its bits (0 if absent)."""
+
+    data: np.ndarray
+    begins: np.ndarray
+    part_bits: np.ndarray
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each n-gram's count; 0 where these parts have none."""
+        of = part_of(keys, len(self.begins)).astype(np.int64)
+        found, level = np.zeros(len(keys), np.int64), 1
+        live = np.flatnonzero(self.part_bits[of])
+        while len(live) and level < LEVELS:
+            places = probes(keys[live], level, self.part_bits[of[live]]).astype(np.int64)
+            hit = (self.data[self.begins[of[live]] + (places >> 3)] >> (places & 7).astype(np.uint8) & 1).all(0)
+            live = live[hit]
+            found[live] = level
+            level += 1
+        return found
 
 
 @dataclass
 class Model:
-    bits: np.ndarray  # a row of bytes for each part
-    first_level: np.ndarray  # of each part: lower levels were left out
+    filter: Filter
     typical: np.ndarray  # mean count of the n-grams of each level
     vocabulary: np.ndarray  # the most frequent words, ascending
     counts: np.ndarray
     n_tokens: int
     n_words: int
 
-    def levels(self, keys: np.ndarray) -> np.ndarray:
-        """The level of each n-gram's count; 0 where the filter has none."""
-        parts, size = self.bits.shape
-        of = part_of(keys, parts).astype(np.int64)
-        found, level = np.zeros(len(keys), np.int64), self.first_level[of]
-        live = np.arange(len(keys))
-        while len(live):
-            places = probes(keys[live], level[live], parts, 8 * size).astype(np.int64)
-            hit = (self.bits[of[live], places >> 3] >> (places & 7).astype(np.uint8) & 1).all(0)
-            live = live[hit]
-            found[live] = level[live]
-            level[live] += 1
-            live = live[level[live] < LEVELS]
-        return found
-
     def known(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Counts of the frequent words, and which of the words are among them."""
         at = np.minimum(np.searchsorted(self.vocabulary, keys), len(self.vocabulary) - 1)
         among = self.vocabulary[at] == keys
         return np.where(among, self.counts[at], 0), among
 
-    def read(self, t: Texts) -> dict[str, np.ndarray]:
-        """What the filter and the vocabulary say of each token."""
+    def read(self, t: Texts, earlier: pa.Array) -> dict[str, np.ndarray]:
+        """What the filter and the vocabulary say of each token. ``earlier``: for each
+        text, the levels of its words and pairs in portions sent before, if any."""
         current, pairs, of = tokens(t)
         distinct, back = np.unique(current, return_inverse=True)
         exact, among = self.known(distinct)
-        count = exact.astype(np.float64)
-        count[~among] = self.typical[self.levels(distinct[~among])]
+        single = np.zeros(len(distinct), np.int64)
+        single[~among] = self.filter.levels(distinct[~among])
         some, at = np.unique(pairs, return_inverse=True)
-        ends = np.searchsorted(distinct, [END])
-        before = np.concatenate([count[ends], count[back][:-1]])
-        return {"of": of, "word": current, "exact": exact[back], "among": among[back], "count": count[back],
-                "before": before, "pair": self.levels(some)[at]}
+        levels = np.stack([single[back], self.filter.levels(some)[at]])
+        if not earlier.null_count:
+            levels = np.maximum(levels, np.frombuffer(b"".join(earlier.to_pylist()), np.uint8).reshape(-1, 2).T)
+        exact, among = exact[back], among[back]
+        count = np.where(among, exact, self.typical[levels[0]])
+        return {"of": of, "word": current, "exact": exact, "among": among, "count": count,
+                "before": np.roll(count, 1), "levels": levels, "pair": levels[1]}  # the last token is an end
 
     def log_probability(self, x: dict[str, np.ndarray], weights: np.ndarray) -> np.ndarray:
         """log10 of each token's probability: a mix of how often it follows the word
@@ -118,11 +129,9 @@ def sums(values: np.ndarray, of: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, of[:-1]) if len(of) > 1 else np.zeros(0, values.dtype)
 
 
-def gather(docs: DataFrame, filter_bits: int, parts: int) -> DataFrame:
+def gather(docs: DataFrame, parts: int) -> DataFrame:
     """One row for each of ``parts`` ranges of hashes: its words and their counts,
     and its part of the filter."""
-    part_bits = -(-filter_bits // parts) // 8 * 8
-
     def blobs(collected: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
         for pair, lists in enumerate(collected):
             keys, counts = np.unique(np.concatenate(lists or [np.zeros(0, np.uint64)]), return_counts=True)
@@ -158,49 +167,101 @@ def gather(docs: DataFrame, filter_bits: int, parts: int) -> DataFrame:
             merged.append((keys[first], np.add.reduceat(counts, first) if len(first) else counts))
         keys, counts = (np.concatenate(x) for x in zip(*merged))
         levels = level_of(counts)
-        lowest = 1
-        while np.maximum(levels - lowest + 1, 0).sum() * ROOM > part_bits:
-            lowest += 1
-        bits = np.zeros(part_bits, bool)
-        for level in range(lowest, int(levels.max(initial=0)) + 1):
-            bits[probes(keys[levels >= level], level, parts, part_bits).ravel().astype(np.int64)] = True
+        bits = np.zeros(8 * math.ceil(levels.sum() * ROOM / 8), bool)
+        for level in range(1, int(levels.max(initial=0)) + 1):
+            bits[probes(keys[levels >= level], level, len(bits)).ravel().astype(np.int64)] = True
         (vocabulary, times), _ = merged
         row = {"part": group["part"][0].as_py(), "words": vocabulary.view(np.int64), "times": times,
-               "bits": np.packbits(bits, bitorder="little").tobytes(), "first_level": lowest,
+               "bits": np.packbits(bits, bitorder="little").tobytes(),
                "level_n": np.bincount(levels, minlength=LEVELS), "level_sum": np.bincount(levels, counts, LEVELS).astype(np.int64)}
         return pa.table({k: pa.array([v]) for k, v in row.items()})
 
     counted = docs.select("text").mapInArrow(count, "part long, pair long, keys binary, counts binary")
     return counted.groupBy("part").applyInArrow(
-        total, "part long, words array<long>, times array<long>, bits binary, first_level long, level_n array<long>, level_sum array<long>")
+        total, "part long, words array<long>, times array<long>, bits binary, level_n array<long>, level_sum array<long>")
 
 
-def fit_weights(docs: DataFrame, shared: Broadcast) -> np.ndarray:
+@dataclass
+class Trained:
+    """A model on the driver: its last portion is with the workers, earlier ones are
+    read from ``ranges`` as they are needed."""
+
+    ranges: DataFrame
+    sizes: np.ndarray  # bytes of each part of the filter
+    portions: list[tuple[int, int]]  # first and last part
+    counts: DataFrame  # word, n
+    model: Model
+    shared: Broadcast | None = None
+    weights: np.ndarray | None = None
+
+    def send(self, portion: tuple[int, int]) -> Broadcast:
+        first, last = portion
+        sizes = np.where((np.arange(len(self.sizes)) >= first) & (np.arange(len(self.sizes)) <= last), self.sizes, 0)
+        begins = np.cumsum(sizes) - sizes
+        data = np.zeros(sizes.sum(), np.uint8)
+        for r in self.ranges.where(F.col("part").between(first, last)).select("part", "bits").toLocalIterator():
+            data[begins[r["part"]]:begins[r["part"]] + len(r["bits"])] = np.frombuffer(r["bits"], np.uint8)
+        return self.ranges.sparkSession.sparkContext.broadcast(replace(self.model, filter=Filter(data, begins, 8 * sizes)))
+
+    def prepared(self, docs: DataFrame, row: Column) -> DataFrame:
+        """row, text and the levels found in all portions but the last (NULL if there is one only)."""
+        docs = docs.select(row.alias("row"), "text", F.lit(None).cast("binary").alias("levels"))
+        for portion in self.portions[:-1]:
+            shared = self.send(portion)
+
+            def run(batches: Iterator[pa.RecordBatch], shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
+                for b in batches:
+                    for t in texts(b["text"]):
+                        some = b.slice(t.first, len(t))
+                        x = shared.value.read(t, some["levels"])
+                        levels = x["levels"].T.astype(np.uint8)
+                        each = [levels[i:j].tobytes() for i, j in zip(x["of"], x["of"][1:])]
+                        yield pa.record_batch([some["row"], some["text"], pa.array(each, pa.binary())], ["row", "text", "levels"])
+
+            docs = stored(docs.mapInArrow(run, docs.schema), "found_levels")
+            shared.unpersist()
+        return docs
+
+
+def fit_weights(docs: DataFrame, trained: Trained) -> np.ndarray:
     """By level of the word before: the share of pairs that occur again elsewhere."""
+    shared = trained.shared
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, again = np.zeros(LEVELS), np.zeros(LEVELS)
         for b in batches:
             for t in texts(b["text"]):
-                x = shared.value.read(t)
+                x = shared.value.read(t, b["levels"].slice(t.first, len(t)))
                 level = level_of(np.maximum(x["before"], 1))
                 n += np.bincount(level, minlength=LEVELS)
                 again += np.bincount(level, x["pair"] > 1, LEVELS)
         yield pa.record_batch([pa.array(np.arange(LEVELS)), pa.array(n), pa.array(again)], ["level", "n", "again"])
 
-    rows = docs.select("text").mapInArrow(run, "level long, n double, again double").groupBy("level").agg(F.sum("n"), F.sum("again")).collect()
+    rows = trained.prepared(docs, F.lit(0)).mapInArrow(run, "level long, n double, again double").groupBy("level").agg(F.sum("n"), F.sum("again")).collect()
     weights = np.zeros(LEVELS)
     for level, n, again in rows:
         weights[level] = again / (n + 2)
     return weights
 
 
-def train(docs: DataFrame, filter_bits: int = 1 << 29, frequent_words: int = 1 << 20) -> tuple[Broadcast, np.ndarray, DataFrame]:
-    """The model of all texts, sent to the workers, its weights, and the table of
-    their words' counts (word, n).
+def portions_of(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:
+    """Neighbouring parts of at most ``limit`` bytes in all, or single ones."""
+    out, total = [], 0
+    for part, size in enumerate(sizes.tolist()):
+        if out and total + size <= limit:
+            out[-1], total = (out[-1][0], part), total + size
+        else:
+            out.append((part, part))
+            total = size
+    return out
+
+
+def train(docs: DataFrame, filter_bits: int = 1 << 29, frequent_words: int = 1 << 20) -> Trained:
+    """The model of all texts.
 
-    At most ``filter_bits`` bits and ``frequent_words`` counts go to the workers."""
+    At most ``filter_bits`` bits and ``frequent_words`` counts go to the workers at a time."""
     parts = max(16, docs.rdd.getNumPartitions() // 2)  # grows with the input, so that each part fits a task
-    ranges = stored(gather(docs, filter_bits, parts), "ngram_counts")
+    ranges = stored(gather(docs, parts), "ngram_counts")
     counts = ranges.select(F.explode(F.arrays_zip("words", "times")).alias("x")).select(F.col("x.words").alias("word"), F.col("x.times").alias("n"))
     size = F.floor(8 * F.log2("n"))
     n_words = n_tokens = frequent = 0
@@ -216,29 +277,31 @@ def train(docs: DataFrame, filter_bits: int = 1 << 29, frequent_words: int = 1 <
     vocabulary = vocabulary[order] if frequent else np.array([END])
     times = times if frequent else np.zeros(1, np.int64)
     del top
-    bits, first_level = np.zeros((parts, 8), np.uint8), np.ones(parts, np.int64)
+    sizes = np.zeros(parts, np.int64)
     level_n, level_sum = np.zeros(LEVELS), np.zeros(LEVELS)
-    for r in ranges.select("part", "bits", "first_level", "level_n", "level_sum").toLocalIterator():
-        if bits.shape[1] != len(r["bits"]):
-            bits = np.zeros((parts, len(r["bits"])), np.uint8)
-        bits[r["part"]], first_level[r["part"]] = np.frombuffer(r["bits"], np.uint8), r["first_level"]
+    for r in ranges.select("part", F.octet_length("bits").alias("size"), "level_n", "level_sum").collect():
+        sizes[r["part"]] = r["size"]
         level_n, level_sum = level_n + r["level_n"], level_sum + r["level_sum"]
-    model = Model(bits, first_level, level_sum / np.maximum(level_n, 1), vocabulary, times, n_tokens, n_words)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return shared, fit_weights(docs, shared), counts
+    none = Filter(np.zeros(0, np.uint8), np.zeros(parts, np.int64), np.zeros(parts, np.int64))
+    model = Model(none, level_sum / np.maximum(level_n, 1), vocabulary, times, n_tokens, n_words)
+    trained = Trained(ranges, sizes, portions_of(sizes, filter_bits // 8), counts, model)
+    trained.shared = trained.send(trained.portions[-1])
+    trained.weights = fit_weights(docs, trained)
+    return trained
 
 
-def score_texts(docs: DataFrame, shared: Broadcast, weights: np.ndarray, counts: DataFrame, *keep: Column) -> DataFrame:
+def score_texts(docs: DataFrame, trained: Trained, *keep: Column) -> DataFrame:
     """doc_id, the ``keep`` columns, n_tokens, n_known, base_score and score of every row.
 
     An empty or NULL text is a single end. Words never counted have add-one mass."""
-    picked = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), *keep).alias("row"), "text")
+    picked = trained.prepared(docs, F.struct(F.col("doc_id").cast("long").alias("doc_id"), *keep))
+    shared, weights = trained.shared, trained.weights
     schema = picked.select("row").schema.add("n_tokens", "long").add("n_frequent", "long").add("logs", "double").add("score", "double").add("rare", T.ArrayType(T.LongType()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for t in texts(b["text"]):
-                x = shared.value.read(t)
+                x = shared.value.read(t, b["levels"].slice(t.first, len(t)))
                 rare = np.flatnonzero(~x["among"])
                 where = np.searchsorted(rare, x["of"]).astype(np.int32)
                 yield pa.record_batch([
@@ -249,8 +312,8 @@ def score_texts(docs: DataFrame, shared: Broadcast, weights: np.ndarray, counts:
 
     scored = stored(picked.mapInArrow(run, schema).withColumn("key", F.monotonically_increasing_id()), "text_scores")
     rest = scored.select("key", F.explode("rare").alias("word")).groupBy("key", "word").agg(F.count("*").alias("times"))
-    rest = rest.join(counts, "word").groupBy("key").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs"))
-    mass = math.log10(shared.value.n_tokens + shared.value.n_words + 1)
+    rest = rest.join(trained.counts, "word").groupBy("key").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs"))
+    mass = math.log10(trained.model.n_tokens + trained.model.n_words + 1)
     return scored.join(rest, "key", "left").select(
         "row.*", "n_tokens", (F.col("n_frequent") + F.coalesce("more", F.lit(0))).alias("n_known"),
         (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * mass).alias("base_score"), "score")
@@ -261,6 +324,6 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows with a NULL id are never held out."""
     docs = read_documents(spark, data_dir)
     held_out = F.coalesce(id_remainder(7) == 2, F.lit(False))
-    model, weights, counts = train(docs.where(~held_out))
-    return score_texts(docs, model, weights, counts, held_out.alias("held_out")).select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.value.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    trained = train(docs.where(~held_out))
+    return score_texts(docs, trained, held_out.alias("held_out")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(trained.model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")

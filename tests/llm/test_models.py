@@ -29,8 +29,11 @@ def test_scores_of_the_language_model(spark, documents):
     draw = random.Random(3)
     texts = [" ".join(draw.choice(["the", "A", "b", "é", "cat"]) for _ in range(draw.randrange(40))) for _ in range(80)] + [None, ""]
     docs = documents(texts)
-    model, weights, counts = language_model.train(docs, filter_bits=1 << 20, frequent_words=3)
-    rows = {r.doc_id: r for r in language_model.score_texts(docs, model, weights, counts).collect()}
+    model = language_model.train(docs, filter_bits=1 << 20, frequent_words=3)
+    rows = {r.doc_id: r for r in language_model.score_texts(docs, model).collect()}
+    portioned = language_model.train(docs, filter_bits=500, frequent_words=3)
+    assert len(portioned.portions) > 1 == len(model.portions)
+    assert {r.doc_id: r.score for r in language_model.score_texts(docs, portioned).collect()} == {k: r.score for k, r in rows.items()}
     words = [re.findall(r"\S+", (t or "").lower()) + ["\n"] for t in texts]
     seen = Counter(w for x in words for w in x)
     for i, x in enumerate(words):
@@ -38,7 +41,7 @@ def test_scores_of_the_language_model(spark, documents):
         assert (rows[i].n_tokens, rows[i].n_known) == (len(x), len(x)) and abs(rows[i].base_score - base) < 1e-6
         assert rows[i].score < 0
     empty = documents([])
-    assert language_model.score_texts(empty, *language_model.train(empty, 1 << 12)).count() == 0
+    assert language_model.score_texts(empty, language_model.train(empty, 1 << 12)).count() == 0
 
 
 def held_out_hits(documents, score, train):
