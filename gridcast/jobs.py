@@ -27,7 +27,7 @@ from gridcast.plans import features as ft
 from gridcast.plans import market as mk
 from gridcast.plans import model as ml
 from gridcast.plans import naive, past, projection, serving
-from gridcast.plans.inputs import Landings
+from gridcast.plans.inputs import FileLandings, Landings
 from gridcast.sources import day_plans, gas, weather
 from gridcast.sources.landing import latest_landing, read_table
 from gridcast.sources.reserves import merge_reserve_feeds as merge_reserves
@@ -116,6 +116,13 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.gaps_wide(land.wide_feeds(), [f for f in HOURLY_FEEDS if land.raw(f) is not None])
 
 
+def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of the hourly feeds that a later run corrected and the clean tables keep as it was."""
+    land = _land(spark, data_dir)
+    raws = {f: land.raw(f) for f in HOURLY_FEEDS}
+    return reduce(DataFrame.unionByName, (quality.feed_revisions(r, f) for f, r in raws.items() if r is not None))
+
+
 # ---------------------------------------------------------------- market table
 
 def market_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +131,13 @@ def market_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_reload(spark, mk.market_table(land), f"{session.output_dir(spark, 'market')}/market_table")
 
 
+def market_table_from_files(spark: SparkSession, files_dir: str) -> DataFrame:
+    """The market table from yearly CSV files per feed (``<feed>/year=<year>/``); written and returned."""
+    session.prepare(spark)
+    table = mk.market_table(FileLandings(spark, files_dir))
+    return write_and_reload(spark, table, f"{session.output_dir(spark, 'market')}/market_table")
+
+
 def join_required_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours present in price, load plan and generation plan, with their measures."""
     return mk.required_spine(_land(spark, data_dir))
@@ -523,6 +537,11 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     return past.forecast_vs_actual(read_table(spark, data_dir, "issued_forecasts"), _prices(spark, data_dir))
 
 
+def tune_snap_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series the snapping thresholds that would have brought past forecasts closest to the cleared prices."""
+    return past.tune_snap_rules(read_table(spark, data_dir, "issued_forecasts"), _prices(spark, data_dir), _market(spark, data_dir))
+
+
 def training_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All readable training records, newest first within each model folder; the
     number of unreadable ones is written beside them."""

@@ -1,4 +1,4 @@
-"""Feed quality: coverage and runs of missing hours per feed and series."""
+"""Feed quality: coverage, runs of missing hours and revised values per feed and series."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridcast.config import HOURLY_FEEDS, KEY, TS
 from gridcast.functions.timefn import hours_between
+from gridcast.sources.landing import arrival_key, nan_to_null
 
 
 def feed_coverage(clean: DataFrame, feed: str) -> DataFrame:
@@ -47,6 +48,21 @@ def feed_gaps(clean: DataFrame, feed: str) -> DataFrame:
     )
 
 
+def feed_revisions(raw: DataFrame, feed: str) -> DataFrame:
+    """Measures whose latest landing differs from the kept, earliest one, per hour
+    landed by several runs. NULL (or NaN) differs from every value."""
+    measures = HOURLY_FEEDS[feed]
+    order = arrival_key()
+    hours = raw.groupBy(KEY, TS).agg(
+        *(F.min_by(nan_to_null(m), order).alias(f"kept_{m}") for m in measures),
+        *(F.max_by(nan_to_null(m), order).alias(f"latest_{m}") for m in measures),
+        F.count_distinct("run_id").alias("landings"))
+    pairs = F.array(*(F.struct(F.lit(m).alias("measure"), F.col(f"kept_{m}").alias("kept_value"),
+                               F.col(f"latest_{m}").alias("latest_value")) for m in measures))
+    return hours.where("landings > 1").select(F.lit(feed).alias("feed"), KEY, TS, F.inline(pairs), "landings").where(
+        "NOT kept_value <=> latest_value")
+
+
 def _per_feed(rows: DataFrame, fields: dict, feeds) -> DataFrame:
     """One output row per feed from per-feed columns of a series row (a generator, no join)."""
     arr = F.array(*[F.struct(F.lit(f).alias("feed"), *[c(f).alias(n) for n, c in fields.items()]) for f in feeds])

@@ -10,6 +10,7 @@ from pyspark.sql.utils import AnalysisException
 
 from gridcast.config import HOURLY_FEEDS, REQUIRED_FEEDS
 from gridcast.sources import gas, reserves, weather
+from gridcast.sources.files import read_year_files
 from gridcast.sources.landing import clean_feed, keep_landings_wide, present_flag, read_table
 
 
@@ -25,11 +26,14 @@ class Landings:
     data_dir: str
     _cache: dict = field(default_factory=dict)
 
+    def read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)
+
     def raw(self, name: str) -> DataFrame | None:
         """The raw table, or None when it cannot be found (optional feeds)."""
         if name not in self._cache:
             try:
-                self._cache[name] = read_table(self.spark, self.data_dir, name)
+                self._cache[name] = self.read(name)
             except AnalysisException as e:
                 if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
                     raise
@@ -77,3 +81,20 @@ class Landings:
     def reserves(self) -> DataFrame | None:
         raw = self.raw("reserve_feeds")
         return None if raw is None else reserves.merge_reserve_feeds(raw)
+
+
+class FileLandings(Landings):
+    """Yearly CSV files per feed: all landings of the hourly feeds, and daily gas prices,
+    mean weather and merged reserves as they are."""
+
+    def read(self, name: str) -> DataFrame:
+        return read_year_files(self.spark, self.data_dir, name)
+
+    def gas_daily(self) -> DataFrame | None:
+        return self.raw("gas_days")
+
+    def weather_mean(self) -> DataFrame | None:
+        return self.raw("weather")
+
+    def reserves(self) -> DataFrame | None:
+        return self.raw("reserves")

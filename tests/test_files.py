@@ -2,9 +2,12 @@
 
 import datetime as dt
 
+import pytest
+
 from gridcast.sources.files import load_feed_files, read_table_file
 from gridcast.sources.sinks import write_table
 from gridcast.operators.filters import preview_rows
+from gridcast.operators.quality import feed_revisions
 
 
 def _write_csv(path, lines):
@@ -37,3 +40,18 @@ def test_table_round_trip(spark, tmp_path):
         back = read_table_file(spark, path, df.schema, fmt)
         assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
     assert [r.price for r in preview_rows(df, 3).collect()] == [0.0, 1.0, 2.0]
+
+
+def test_unreadable_time_fails(spark, tmp_path):
+    _write_csv(tmp_path / "a.csv", ["date,price", "2024-12-31 20:00:00+00:00,100", "yesterday,110"])
+    with pytest.raises(Exception, match="unreadable time: yesterday"):
+        load_feed_files(spark, [str(tmp_path / "a.csv")], "dam_prices").collect()
+
+
+def test_revised_values(spark):
+    hour = dt.datetime(2025, 1, 1)
+    rows = [("a", hour, 1, 0, 5.0), ("a", hour, 2, 0, None), ("a", hour, 2, 0, None), ("b", hour, 1, 0, 5.0), ("b", hour, 3, 0, 5.0),
+            ("c", hour, 1, 0, float("nan")), ("c", hour, 2, 0, 1.0), ("c", hour, 3, 0, 7.0), ("d", hour, 1, 0, 4.0)]
+    raw = spark.createDataFrame(rows, "series_id string, ts timestamp, run_id long, run_row int, price double")
+    got = {r.series_id: (r.measure, r.kept_value, r.latest_value, r.landings) for r in feed_revisions(raw, "dam_prices").collect()}
+    assert got == {"a": ("price", 5.0, None, 2), "c": ("price", None, 7.0, 3)}

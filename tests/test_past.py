@@ -1,8 +1,12 @@
 """Issued forecasts and training records; all rows are made up for the tests."""
 
 import datetime as dt
+import itertools
 import json
 import os
+import random
+
+from pyspark.sql import functions as F
 
 from gridcast import jobs
 from gridcast.plans import past
@@ -39,3 +43,31 @@ def test_inputs_without_optional_feeds(spark, tmp_path):
         os.symlink(f"{data_root()}/sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")
     rows = jobs.future_inputs(spark, str(tmp_path)).collect()
     assert rows and all("offers" in r.imputed and r.is_estimated and r.temperature is not None for r in rows)
+
+
+def test_tuned_thresholds_equal_a_search_over_all_combinations(spark):
+    draw = random.Random(4)
+    day, rows = dt.datetime(2025, 3, 1, 21), []
+    for i in range(60):
+        price, model = draw.choice([0.0, 120.0, 3400.0, 2700.0]), draw.uniform(0, 600) if i % 2 else draw.uniform(2500, 3000)
+        rows.append((day + dt.timedelta(hours=i), price, model, 100.0, draw.uniform(0, 60), draw.uniform(0, 40)))
+    series = F.lit("a").alias("series_id")
+    table = spark.createDataFrame(rows, "ts timestamp, price double, model_price double, load_plan double, planned_wind_gen double, price_independent_sales double")
+    issued = table.select(series, "ts", F.lit(day - dt.timedelta(hours=1)).alias("issued_at"), "model_price", F.lit(1.0).alias("predicted_price"))
+    market = table.select(series, "ts", "load_plan", "planned_wind_gen", F.lit(0.0).alias("planned_solar_gen"), "price_independent_sales")
+    got = past.tune_snap_rules(issued, table.select(series, "ts", "price"), market).first()
+
+    def mae(floor, renewables, offers):
+        total = 0.0
+        for _, price, p, load, wind, sales in rows:
+            if p < floor or (p < 500 and wind / load > renewables):
+                p = 0.0
+            elif p > 2900 or (p > 2600 and sales / load < offers):
+                p = 3400.0
+            total += abs(price - p)
+        return total / len(rows)
+
+    every = {x: mae(*x) for x in itertools.product(past.FLOOR_PRICES, past.RENEWABLE_SHARES, past.OFFER_SHARES)}
+    best = min(x for x, error in every.items() if error <= min(every.values()) + 1e-6)
+    assert (got.floor_price, got.renewable_share, got.offer_share) == best
+    assert got.rows == 60 and abs(got.best_mae - every[best]) < 1e-6 and abs(got.default_mae - every[150.0, 0.35, 0.2]) < 1e-6
