@@ -22,6 +22,8 @@ from gridcast.llm.suffixes import sorted_suffixes
 from gridcast.llm.words import Texts, mix64, prefix_sums, texts
 
 LENGTH, GRAM = 400, 32
+#: Bytes whose suffixes are sorted at a time; more if one anchor has more.
+PORTION = 1 << 22
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -85,6 +87,19 @@ def found_again(starts: np.ndarray, parts: list[bytes], length: int) -> Iterator
     yield from runs
 
 
+def portions(table: pa.Table, size: int = PORTION) -> Iterator[pa.Table]:
+    """The table in slices of about ``size`` starts that keep equal anchors together."""
+    anchors, total = table["anchor"].to_numpy(), np.cumsum(table["starts"].to_numpy())
+    ends = np.append(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, len(anchors))
+    first = 0
+    while first < len(anchors):
+        limit = (total[first - 1] if first else 0) + size
+        fitting = ends[(ends > first) & (total[ends - 1] <= limit)]
+        last = int(fitting[-1]) if len(fitting) else int(ends[np.searchsorted(ends, first, "right")])
+        yield table.slice(first, last - first)
+        first = last
+
+
 def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """key and runs (first and last start) of each row of ``docs`` (key, text) that has
     strings which also start elsewhere. Rows with equal keys must have equal texts."""
@@ -106,7 +121,7 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         F.substring(whole, (x["start"] + 1).cast("int"), (x["starts"] + length - 1).cast("int")).alias("part")))).alias("x")).select("x.*")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in sorted_runs(batches, ["anchor"]):
+        for table in (x for run in sorted_runs(batches, ["anchor"]) for x in portions(run)):
             out = found_again(table["starts"].to_numpy(), table["part"].to_pylist(), length)
             pairs = [[{"first": a, "last": b} for a, b in x] for x in out]
             kind = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))

@@ -1,7 +1,9 @@
 import random
 from collections import Counter
 
-from gridcast.llm.repeated_text import remove_repeats
+import pyarrow as pa
+
+from gridcast.llm.repeated_text import portions, remove_repeats
 
 
 def by_hand(texts, length):
@@ -27,5 +29,10 @@ def test_every_byte_in_a_repeated_string_goes(documents):
         assert rows[i].n_bytes - sum(x.end - x.start for x in rows[i].removed) == len(kept)
 
 
+def test_portions_keep_equal_anchors_together():
+    table = pa.table({"anchor": [1, 1, 2, 3, 3, 3, 4, 5], "starts": [4, 4, 1, 9, 9, 9, 2, 2]})
+    assert [x["anchor"].to_pylist() for x in portions(table, 10)] == [[1, 1, 2], [3, 3, 3], [4, 5]]
+
+
 def test_empty_table(documents):
     assert remove_repeats(documents([])).count() == 0
