@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridcast.llm.common import stored
+
 #: Standard deviations of the estimate that the error bound allows for.
 CONFIDENCE = 4.0
 _SIGNS = np.where(np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1), 1.0, -1.0).T
@@ -86,18 +88,20 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, fit_ro
     ``vectors`` has vec_id and embedding; others of its columns are ignored. Rows
     without an id, and vectors that are NULL, zero, hold NULL or non-finite
     components, or are of another than the most common length, take no part.
-    Rows with equal ids are one vector. The codes' centre is the mean of up to
+    Rows with equal ids are one vector, the smallest if they differ. The codes' centre is the mean of up to
     ``fit_rows`` vectors; every vector is coded."""
     value = F.col("embedding")
     usable = vectors.where(
         F.col("vec_id").isNotNull() & value.isNotNull() & F.exists(value, lambda x: x != 0)
         & F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    ).select(F.col("vec_id").cast("long").alias("vec_id"), value.cast("array<double>").alias("vector"), is_query.alias("asks"))
-    sizes = usable.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"), F.count_if("asks").alias("asking"))
+    ).select(F.col("vec_id").cast("long").alias("vec_id"), F.size(value).alias("size"), value.alias("vector"), is_query.alias("asks"))
+    # copies would take each other's places among the nearest
+    usable = stored(usable.groupBy("vec_id", "size").agg(F.min("vector").alias("vector"), F.max("asks").alias("asks")), "vectors")
+    sizes = usable.groupBy("size").agg(F.count("*").alias("n"), F.count_if("asks").alias("asking"))
     size = sizes.orderBy(F.desc("n"), F.desc("size")).first()
     if size is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    usable = usable.where(F.size("vector") == size["size"])
+    usable = usable.where(F.col("size") == size["size"]).withColumn("vector", F.col("vector").cast("array<double>"))
     sample = usable.select("vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(fit_rows).toPandas()["vector"]
     shared = vectors.sparkSession.sparkContext.broadcast(Codes(np.stack(sample.to_list()).mean(0)))
 
@@ -118,8 +122,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, fit_ro
         lambda left, right: search_cell(shared.value, left, right, k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
-        found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )
 

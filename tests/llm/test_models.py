@@ -25,6 +25,14 @@ def test_neighbours_match_a_full_search(spark):
     assert nearest.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_rows_are_one_vector(spark):
+    vectors = np.random.default_rng(2).normal(size=(40, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] * 2, "vec_id long, embedding array<double>")
+    found = nearest.nearest_neighbours(table, F.col("vec_id") == 3, k=10).orderBy("rank").collect()
+    far = np.sqrt(((vectors - vectors[3]) ** 2).sum(1))
+    assert [r.vec_id for r in found] == np.argsort(far)[1:11].tolist()
+
+
 def test_scores_of_the_language_model(spark, documents):
     draw = random.Random(3)
     texts = [" ".join(draw.choice(["the", "A", "b", "é", "cat"]) for _ in range(draw.randrange(40))) for _ in range(80)] + [None, ""]
