@@ -4,6 +4,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from gridcast.llm.packing import pack, pack_documents
 
 
@@ -32,3 +33,10 @@ def test_pieces_give_back_the_tokens(documents):
         ids = np.frombuffer(b"".join(p.ids for p in mine), "<u4").tolist()
         assert ids == [*whole.encode(text or "", add_special_tokens=False).ids, 0]
         assert all(p.length == 32 for p in mine[1:]) and all(p.ids_crc32 == zlib.crc32(p.ids) for p in mine)
+
+
+def test_packed_sequences_hold_their_tokens(spark, documents):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("no tokenizers")
+    rows = corpus_pipeline.packed(spark, documents(["one two", None]), "").collect()
+    assert len(rows) == 2 and all(len(r.ids) == 4 * r.length for r in rows)
