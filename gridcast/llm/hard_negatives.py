@@ -29,6 +29,8 @@ from gridcast.llm.nearest import floats
 
 #: Segments of a vector, from the first look to the last.
 LEVELS = (4, 16, 32)
+#: Vectors measured at every level to sharpen its bounds.
+PROBES = 64
 #: Share of the two vectors' lengths by which rounding may move a bound.
 ROUNDING = 1e-9
 
@@ -75,6 +77,9 @@ class Cell:
             half = mine.shape[1] // 2
             middle = mine[rows, :half] @ theirs[anchor, :half]
             slack = mine[rows, half:] @ theirs[anchor, half:] + ROUNDING * self.length[rows] * of.length[anchor]
+            # the most promising are measured at once, which tells what the others must reach
+            best = np.argpartition(middle, -PROBES)[-PROBES:] if len(rows) > PROBES else np.arange(len(rows))
+            middle[best], slack[best] = self.vectors[rows[best]] @ of.vectors[anchor], 0
             rows = rows[keep(middle - slack, middle + slack)]
         return rows, self.vectors[rows] @ of.vectors[anchor]  # whole numbers below 2^53 are exact
 

@@ -96,9 +96,10 @@ def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.nd
     return mix64(out)
 
 
-def words(t: Texts, lower: bool = False) -> Words:
-    """All words of the texts; ``lower`` folds A-Z first."""
-    inside = ~SPACE[t.data]
+def words(t: Texts, lower: bool = False, between: np.ndarray = SPACE) -> Words:
+    """All words of the texts; ``lower`` folds A-Z first. ``between`` tells of every byte
+    whether it separates words."""
+    inside = ~between[t.data]
     begin, end = inside.copy(), inside.copy()
     begin[1:] &= ~inside[:-1]
     end[:-1] &= ~inside[1:]
