@@ -14,7 +14,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from gridcast import config, session
 from gridcast.config import DEFAULT_LAST_DAY, DEFAULT_TARGET_DAY, HOURLY_FEEDS, KEY, TS
@@ -28,7 +27,7 @@ from gridcast.plans import market as mk
 from gridcast.plans import model as ml
 from gridcast.plans import naive, past, projection, serving
 from gridcast.plans.inputs import FileLandings, Landings
-from gridcast.sources import day_plans, gas, weather
+from gridcast.sources import day_plans, gas, published, weather
 from gridcast.sources.landing import latest_landing, read_table
 from gridcast.sources.reserves import merge_reserve_feeds as merge_reserves
 from gridcast.sources.sinks import materialise, write_and_reload, write_table
@@ -52,11 +51,13 @@ def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- landing
 
 def ingest_market_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean all six hourly feeds into year-partitioned tables; returns the price table."""
+    """Clean all hourly feeds that have landed into year-partitioned tables; returns the price table."""
     land = _land(spark, data_dir)
     out = _home(spark, data_dir, "clean_feeds")
     for feed in HOURLY_FEEDS:
-        write_table(land.clean(feed, with_year=True), f"{out}/{feed}", partition_by=["year"])
+        clean = land.clean(feed, with_year=True)
+        if clean is not None:
+            write_table(clean, f"{out}/{feed}", partition_by=["year"])
     return spark.read.parquet(f"{out}/dam_prices").select(KEY, TS, "price", F.col("year").cast("int"))
 
 
@@ -64,13 +65,14 @@ def ingest_gas_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean daily gas table, plus a count of payload rows whose time did not parse."""
     land = _land(spark, data_dir)
     out = session.output_dir(spark, "gas")
-    write_table(gas.unparsed_gas_rows(land.raw("gas_days")), f"{out}/unparsed")
+    write_table(gas.unparsed_gas_rows(land.needed("gas_days")), f"{out}/unparsed")
     return write_and_reload(spark, land.gas_daily(), f"{out}/gas_daily")
 
 
 def ingest_weather_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive weather payloads as one row per site and hour in UTC; written and returned."""
     land = _land(spark, data_dir)
+    land.needed("weather_payloads")
     return write_and_reload(spark, land.site_hours(), f"{session.output_dir(spark, 'weather')}/site_hours")
 
 
@@ -82,7 +84,7 @@ def weather_site_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_reserve_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four reserve feeds merged per series and hour, filled forward then with 0; written."""
     land = _land(spark, data_dir)
-    return write_and_reload(spark, merge_reserves(land.raw("reserve_feeds")),
+    return write_and_reload(spark, merge_reserves(land.needed("reserve_feeds")),
                             f"{session.output_dir(spark, 'reserves')}/reserves")
 
 
@@ -191,6 +193,12 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_reload(spark, ft.feature_table(market), f"{out}/feature_table")
 
 
+def preview_rows(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The first rows of each series in the feature table, to check a build at a glance."""
+    return filters.preview_rows(ft.feature_table(_market(spark, data_dir)), n).select(
+        KEY, TS, "price", "price_independent_sales", "is_holiday", "gen_deviation_lag_24", "price_volatility_24h", "price_momentum_24h")
+
+
 def _market_features(spark, data_dir, cols) -> DataFrame:
     return ft.with_features(_market(spark, data_dir)).select(KEY, TS, *cols)
 
@@ -422,22 +430,31 @@ def train(spark: SparkSession, data_dir: str, out: str, params: ml.BoostingParam
 
 
 def retrain(spark: SparkSession, data_dir: str, params: ml.BoostingParams = ml.BoostingParams()) -> DataFrame:
-    """Market and feature tables, the pooled model and its training record. They
-    replace those of the data folder's last training and serve all model jobs."""
-    return train(spark, data_dir, _home(spark, data_dir, "models"), params)
+    """Market and feature tables, the pooled model and its training record. Once all
+    are written they serve the data folder's model jobs; until then, and if the
+    training stops midway, the training before does."""
+    home = _home(spark, data_dir, "models")
+    folder = published.new_folder(home)
+    record = train(spark, data_dir, folder, params)
+    published.publish(spark, home, folder)
+    return record
 
 
 def _model_home(spark: SparkSession, data_dir: str) -> str:
-    """Where the data folder's model is kept; trains one if there is none. The
-    record is written last, so a training that stopped midway doesn't count."""
+    """Where the training is kept that serves the data folder; runs one if there is none."""
     home = _home(spark, data_dir, "models")
-    try:
-        spark.read.json(f"{home}/record")
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-            raise
+    if published.current(spark, home) is None:
         retrain(spark, data_dir)
-    return home
+    return published.current(spark, home)
+
+
+def restore_training(spark: SparkSession, data_dir: str, version: int) -> None:
+    """Puts an earlier training back into service; ``stored_training_records`` lists them."""
+    home = _home(spark, data_dir, "models")
+    row = published.versions(spark, home).where(F.col("version") == version).first()
+    if row is None:
+        raise ValueError(f"no training {version} of {data_dir}")
+    published.publish(spark, home, row["folder"])
 
 
 def _scored_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -504,7 +521,7 @@ def daily_forecast_stats(spark: SparkSession, data_dir: str, day: str = DEFAULT_
 def _write_report(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
     out = f"{session.output_dir(spark, 'reports')}/{name}"
     report = materialise(report)
-    write_table(report.repartition(KEY).sortWithinPartitions(KEY, "local_time"), out, partition_by=[KEY], fmt="csv")
+    write_table(report.repartition(KEY).sortWithinPartitions(KEY, "local_time"), out, partition_by=[KEY], fmt="csv", rebalance=False)
     return report
 
 
@@ -552,8 +569,12 @@ def training_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_training_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record of the data folder's last training, read like any other."""
-    home = _model_home(spark, data_dir)
-    texts = spark.read.text(f"{home}/record").select(
-        F.lit(0).cast("long").alias("record_id"), F.lit(home).alias("model_folder"), F.col("value").alias("record"))
+    """The records of all trainings that served the data folder, newest first, read
+    like any others; record_id is the training's version."""
+    _model_home(spark, data_dir)
+    home = _home(spark, data_dir, "models")
+    written = spark.read.text(f"{home}/versions/*/record").select(
+        F.regexp_extract("_metadata.file_path", r"/versions/(\w+)/record/", 1).alias("name"), F.col("value").alias("record"))
+    served = published.versions(spark, home).select("version", F.element_at(F.split("folder", "/"), -1).alias("name"))
+    texts = written.join(served, "name").select(F.col("version").alias("record_id"), F.lit(home).alias("model_folder"), "record")
     return past.record_history(past.parse_records(texts))

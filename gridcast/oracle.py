@@ -45,6 +45,7 @@ ORACLE_SQL = {
     "power_gas_ratio": plan_sql.POWER_GAS_RATIO_SQL,
     "supply_ratios": plan_sql.SUPPLY_RATIOS_SQL,
     "feature_table": plan_sql.FEATURE_TABLE_SQL,
+    "preview_rows": plan_sql.PREVIEW_ROWS_SQL,
     "time_holdout_split": plan_sql.TIME_HOLDOUT_SPLIT_SQL,
     "export_hourly_report": plan_sql.EXPORT_HOURLY_REPORT_SQL,
     "scenario_projection": plan_sql.SCENARIO_PROJECTION_SQL,

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from gridcast.config import HOURLY_FEEDS, REQUIRED_FEEDS
+from gridcast.config import HOURLY_FEEDS, REQUIRED_FEEDS, TS
 from gridcast.sources import gas, reserves, weather
 from gridcast.sources.files import read_year_files
-from gridcast.sources.landing import clean_feed, keep_landings_wide, present_flag, read_table
+from gridcast.sources.landing import align_feeds, clean_feed, read_table
 
 
 class MissingFeedError(RuntimeError):
@@ -42,6 +43,13 @@ class Landings:
                 self._cache[name] = None
         return self._cache[name]
 
+    def needed(self, name: str) -> DataFrame:
+        """The raw table of a job that can't do without it."""
+        raw = self.raw(name)
+        if raw is None:
+            raise MissingFeedError(f"{name} not found under {self.data_dir}")
+        return raw
+
     def clean(self, feed: str, with_year: bool = False) -> DataFrame | None:
         raw = self.raw(feed)
         return None if raw is None else clean_feed(raw, feed, with_year)
@@ -49,24 +57,26 @@ class Landings:
     def clean_feeds(self, feeds=HOURLY_FEEDS) -> dict[str, DataFrame | None]:
         return {f: self.clean(f) for f in feeds}
 
-    def wide_feeds(self, feeds=HOURLY_FEEDS) -> DataFrame:
+    def hourly(self, feeds=HOURLY_FEEDS) -> dict[str, DataFrame | None]:
+        """The raw hourly feeds by name, None for absent ones."""
+        return {f: self.raw(f) for f in feeds}
+
+    def wide_feeds(self, feeds=HOURLY_FEEDS, since: dt.datetime | None = None) -> DataFrame:
         """All available hourly feeds cleaned and aligned in one aggregate,
-        with ``_has_<feed>`` presence flags; absent feeds add NULL columns."""
-        raws = {f: r for f in feeds if (r := self.raw(f)) is not None}
-        out = keep_landings_wide(raws)
-        for f in feeds:
-            if f not in raws:
-                out = out.withColumns({m: F.lit(None).cast("double") for m in HOURLY_FEEDS[f]})
-                out = out.withColumn(present_flag(f), F.lit(False))
-        return out
+        with ``_has_<feed>`` presence flags; absent feeds add NULL columns.
+        Only hours from ``since`` on are read, if given."""
+        raws = self.hourly(feeds)
+        if since is not None:
+            raws = {f: r if r is None else r.where(F.col(TS) >= F.lit(since)) for f, r in raws.items()}
+        return align_feeds(raws)
 
     def gas_daily(self) -> DataFrame | None:
         raw = self.raw("gas_days")
         return None if raw is None else gas.clean_gas_days(raw)
 
-    def gas_hourly(self) -> DataFrame | None:
+    def gas_hourly(self, since: dt.datetime | None = None) -> DataFrame | None:
         daily = self.gas_daily()
-        return None if daily is None else gas.spread_daily_to_hours(daily)
+        return None if daily is None else gas.spread_daily_to_hours(daily, since=since)
 
     def site_hours(self) -> DataFrame | None:
         raw = self.raw("weather_payloads")

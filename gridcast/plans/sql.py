@@ -160,6 +160,10 @@ _KEEP = " AND ".join(f"({c} IS NOT NULL OR count({c}) OVER (PARTITION BY series_
 FEATURE_TABLE_SQL = with_market(
     f"SELECT series_id, ts, {', '.join(FEATURE_NAMES)} FROM ({FEATURES_SELECT}) QUALIFY {_KEEP}"
 )
+PREVIEW_ROWS_SQL = (
+    "SELECT series_id, ts, price, price_independent_sales, is_holiday, gen_deviation_lag_24, price_volatility_24h, price_momentum_24h "
+    f"FROM ({FEATURE_TABLE_SQL}) QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY ts) <= 3"
+)
 TIME_HOLDOUT_SPLIT_SQL = (
     f"SELECT series_id, ts, timezone('UTC', last_u - INTERVAL 30 DAY) AS cutoff, "
     f"{U} > last_u - INTERVAL 30 DAY AS is_test FROM ("

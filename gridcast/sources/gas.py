@@ -3,6 +3,8 @@ the daily price spread onto hours (an as-of join expressed as a generator)."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,16 +35,19 @@ def unparsed_gas_rows(raw: DataFrame) -> DataFrame:
     return parsed_gas_days(raw).agg(F.count(F.when(F.col(TS).isNull(), 1)).alias("unparsed_rows"))
 
 
-def spread_daily_to_hours(daily: DataFrame, value: str = "gas_price") -> DataFrame:
+def spread_daily_to_hours(daily: DataFrame, value: str = "gas_price", since: dt.datetime | None = None) -> DataFrame:
     """Each hour from a series' first to last daily stamp takes the latest
     daily value at or before it. The last stamp yields one hour only.
 
     A ``lead`` over the (small) daily table gives each stamp its successor;
-    the hours in between are generated in place, so no join is needed.
+    the hours in between are generated in place, so no join is needed. Days
+    that end before ``since``, if given, are left out.
     """
     w = Window.partitionBy(KEY).orderBy(TS)
     nxt = F.lead(TS).over(w)
     span = daily.select(KEY, TS, value, nxt.alias("_next"))
+    if since is not None:
+        span = span.where(F.coalesce("_next", TS) >= F.lit(since))
     hours = F.sequence(
         F.col(TS),
         F.greatest(F.col(TS), F.coalesce(F.col("_next") - F.expr("INTERVAL 1 HOUR"), F.col(TS))),

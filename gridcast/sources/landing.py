@@ -12,9 +12,11 @@ over every reducer.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.config import ARRIVAL, HOURLY_FEEDS, KEY, TS
@@ -93,7 +95,7 @@ def present_flag(feed: str) -> str:
     return f"_has_{feed}"
 
 
-def keep_landings_wide(raws: dict[str, DataFrame]) -> DataFrame:
+def keep_landings_wide(raws: dict[str, DataFrame], by_series: bool = False) -> DataFrame:
     """Several hourly feeds cleaned and aligned in one grouped aggregate.
 
     The raw rows of all feeds are unioned with a feed tag and grouped once
@@ -101,7 +103,11 @@ def keep_landings_wide(raws: dict[str, DataFrame]) -> DataFrame:
     key among its own feed's rows (the key is NULL on other feeds' rows,
     which ``min_by`` skips), and ``_has_<feed>`` tells whether the feed has
     the hour. One exchange replaces a dedup per feed plus the joins that
-    align them (a chain of full outer joins re-shuffles at every step)."""
+    align them (a chain of full outer joins re-shuffles at every step).
+
+    ``by_series`` deals the rows by series alone, which saves a second exchange
+    for windows over a series. It is for a few hours of each series, not for
+    whole histories, of which one could hold most rows."""
     measures = [m for f in raws for m in HOURLY_FEEDS[f]]
     parts = []
     for f, raw in raws.items():
@@ -118,4 +124,33 @@ def keep_landings_wide(raws: dict[str, DataFrame]) -> DataFrame:
         mine = F.col("_feed") == f
         aggs += [F.min_by(m, F.when(mine, F.col("_ord"))).alias(m) for m in HOURLY_FEEDS[f]]
         aggs.append(F.max(mine).alias(present_flag(f)))
+    if by_series:
+        union = union.repartition(KEY)
     return union.groupBy(KEY, TS).agg(*aggs)
+
+
+def align_feeds(raws: dict[str, DataFrame | None], by_series: bool = False) -> DataFrame:
+    """``keep_landings_wide`` of the feeds that are there; absent ones (None) have
+    NULL measures and no hour."""
+    out = keep_landings_wide({f: r for f, r in raws.items() if r is not None}, by_series)
+    for f, raw in raws.items():
+        if raw is None:
+            out = out.withColumns({m: F.lit(None).cast("double") for m in HOURLY_FEEDS[f]} | {present_flag(f): F.lit(False)})
+    return out
+
+
+def start_of_latest(raws: dict[str, DataFrame | None], rows: int, before: Column | None = None) -> dt.datetime | None:
+    """The first UTC midnight from which on every series has its latest ``rows``
+    hours of each feed, or all it has; None without any row. ``before`` leaves out
+    later hours.
+
+    Only the keys are read. Each day's hours are one number with a bit per hour,
+    which the scan's tasks combine, so repeated landings count once and about a
+    twenty-fourth of the rows is exchanged."""
+    keys = reduce(DataFrame.union, (raw.select(KEY, F.lit(f).alias("feed"), TS) for f, raw in raws.items() if raw is not None))
+    if before is not None:
+        keys = keys.where(F.col(TS) < before)
+    days = keys.groupBy(KEY, "feed", F.date_trunc("day", TS).alias("day")).agg(F.bit_or(F.expr(f"shiftleft(1, hour({TS}))")).alias("hours"))
+    newest_first = Window.partitionBy(KEY, "feed").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    later = F.coalesce(F.sum(F.bit_count("hours")).over(newest_first), F.lit(0))
+    return days.withColumn("later", later).where(F.col("later") < rows).agg(F.min("day")).first()[0]

@@ -8,9 +8,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = (), fmt: str = "parquet") -> None:
-    w = df.write.mode("overwrite").format(fmt)
+def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = (), fmt: str = "parquet",
+                rebalance: bool = True) -> None:
+    """Overwrites the table at ``path``. Rows of one partition are brought together
+    first, as many files as their size asks for, so the number of files doesn't grow
+    with that of tasks. ``rebalance=False`` keeps the rows where they are."""
     parts = list(partition_by)
+    if parts and rebalance:
+        df = df.hint("rebalance", *parts)
+    w = df.write.mode("overwrite").format(fmt)
     if parts:
         w = w.partitionBy(*parts)
     if fmt == "csv":
