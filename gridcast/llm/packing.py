@@ -16,9 +16,11 @@ import zlib
 from base64 import b64decode
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,27 +54,37 @@ def encoder(folder: str) -> Callable[[str], list[int]]:
     return encode
 
 
-def token_pieces(docs: DataFrame, tokenizer_dir: str, size: int = 2048, with_ids: bool = False) -> DataFrame:
+def cut(ids: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Pieces of at most ``size`` ids and where they start; the first takes the remainder."""
+    cuts = [0, *range((len(ids) - 1) % size + 1, len(ids) + 1, size)]
+    return ((start, ids[start:end]) for start, end in zip(cuts, cuts[1:]))
+
+
+def token_rows(batches: Iterator[pa.RecordBatch], tokenizer_dir: str, size: int) -> Iterator[tuple[int, int, int, int, int, bytes]]:
+    """doc_id, piece, start, length, checksum and ids of each piece, one after the other."""
+    encode = encoder(tokenizer_dir)
+    for b in batches:
+        for doc_id, text in zip(b["doc_id"].to_pylist(), b["text"], strict=True):
+            ids = np.array([*encode(text.as_py() or ""), END], "<u4")
+            for piece, (start, part) in enumerate(cut(ids, size)):
+                yield doc_id, piece, start, len(part), zlib.crc32(part), part.tobytes()
+
+
+PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_KINDS = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+
+
+def token_pieces(docs: DataFrame, tokenizer_dir: str, size: int = 2048) -> DataFrame:
     """Every document's tokens and an end, cut only if longer than ``size``; the
     first of several pieces takes the remainder. Columns: doc_id, piece, start,
-    length, ids_crc32 and with ``with_ids`` the ids as little-endian 32-bit numbers."""
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
+    length and ids_crc32."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_dir)
-        for b in batches:
-            rows = []
-            for doc_id, text in zip(b["doc_id"].to_pylist(), b["text"], strict=True):
-                ids = np.array([*encode(text.as_py() or ""), END], "<u4")
-                cuts = [0, *range((len(ids) - 1) % size + 1, len(ids) + 1, size)]
-                for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
-                    part = ids[start:end].tobytes()
-                    rows.append((doc_id, piece, start, end - start, zlib.crc32(part), *[part] * with_ids))
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), *[pa.binary()] * with_ids]
-            columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], [c.split()[0] for c in schema.split(", ")])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+        rows = (r[:-1] for r in token_rows(batches, tokenizer_dir, size))
+        while some := list(islice(rows, 10_000)):
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*some), _KINDS, strict=True)], [c.split()[0] for c in PIECE.split(", ")])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECE)
 
 
 def configurations(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> Iterator[tuple[list[int], int]]:
@@ -165,10 +177,36 @@ def pack_pieces(pieces: DataFrame, size: int = 2048, group_rows: int = 100_000)
     return dealt.groupBy("_group").applyInArrow(run, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str, size: int = 2048, with_ids: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_dir: str, size: int = 2048) -> DataFrame:
     """One row per piece of every document: its tokens' place in the documents and
     in the packed sequences. An empty or NULL text is a single end token."""
-    return pack_pieces(token_pieces(docs, tokenizer_dir, size, with_ids), size)
+    return pack_pieces(token_pieces(docs, tokenizer_dir, size), size)
+
+
+def pack_with_tokens(docs: DataFrame, tokenizer_dir: str, size: int = 2048, tokens_at_once: int = 1 << 23) -> DataFrame:
+    """``pack_documents`` with each piece's tokens, as little-endian 32-bit ``ids``.
+
+    Tokens take more room than texts, so they aren't moved: each task packs its own
+    documents, about ``tokens_at_once`` tokens at a time, and only the last sequence
+    of each lot stays emptier than it could be. Documents should come in no
+    particular order, as after a global shuffle."""
+    names = [*(c.split()[0] for c in PIECE.split(", ")), "ids", "sequence_id", "offset"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, first = token_rows(batches, tokenizer_dir, size), TaskContext.get().partitionId() << 40
+        more = True
+        while more:
+            lot, n = [], 0
+            while n < tokens_at_once and (more := (row := next(rows, None)) is not None):
+                lot.append(row)
+                n += row[3]
+            sequence, offset = pack(np.array([r[3] for r in lot], np.int64), size)
+            for k in range(0, len(lot), 1000):
+                columns = [pa.array(c, t) for c, t in zip(zip(*lot[k:k + 1000]), [*_KINDS, pa.binary()], strict=True)]
+                yield pa.record_batch([*columns, pa.array(first + sequence[k:k + 1000]), pa.array(offset[k:k + 1000])], names)
+            first += int(sequence.max(initial=-1)) + 1
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECE + ", ids binary, sequence_id long, offset long")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,7 @@ import zlib
 import numpy as np
 import pytest
 
-import corpus_pipeline
-from gridcast.llm.packing import pack, pack_documents
+from gridcast.llm.packing import pack, pack_documents, pack_with_tokens
 
 
 def test_sequences_are_full_and_gapless():
@@ -19,6 +18,16 @@ def test_sequences_are_full_and_gapless():
     assert len(set(sequence.tolist())) <= 1.01 * lengths.sum() / 2048
 
 
+def check_places(pieces, size):
+    """Sequences are gapless and no longer than ``size``."""
+    taken = {}
+    for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
+        assert p.offset == taken.get(p.sequence_id, 0)
+        taken[p.sequence_id] = p.offset + p.length
+    assert max(taken.values(), default=0) <= size
+    return taken
+
+
 def test_pieces_give_back_the_tokens(documents):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
@@ -26,17 +35,18 @@ def test_pieces_give_back_the_tokens(documents):
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    texts = [None, "", "one two", "word " * 70, "日本 ok", " " * 1500 + "x"]
-    pieces = pack_documents(documents(texts, extra=("length", "piece")), folder, size=32, with_ids=True).collect()
-    for i, text in enumerate(texts):
-        mine = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.piece)
-        ids = np.frombuffer(b"".join(p.ids for p in mine), "<u4").tolist()
-        assert ids == [*whole.encode(text or "", add_special_tokens=False).ids, 0]
-        assert all(p.length == 32 for p in mine[1:]) and all(p.ids_crc32 == zlib.crc32(p.ids) for p in mine)
-
-
-def test_packed_sequences_hold_their_tokens(spark, documents):
-    if not os.environ.get("TOKENIZER_DIR"):
-        pytest.skip("no tokenizers")
-    rows = corpus_pipeline.packed(spark, documents(["one two", None]), "").collect()
-    assert len(rows) == 2 and all(len(r.ids) == 4 * r.length for r in rows)
+    texts = [None, "", "one two", "word " * 70, "日本 ok", " " * 1500 + "x", "long text. " * 30_000]
+    docs = documents(texts + texts[:4], extra=("length", "piece"))
+    plain = pack_documents(docs, folder, size=32).collect()
+    check_places(plain, 32)
+    for at_once in (1, 500, 1 << 23):
+        pieces = pack_with_tokens(docs.repartition(2), folder, size=32, tokens_at_once=at_once).collect()
+        check_places(pieces, 32)
+        place = lambda p: (p.doc_id, p.piece, p.start, p.length, p.ids_crc32)
+        assert sorted(map(place, pieces)) == sorted(map(place, plain))
+        for i, text in enumerate(texts + texts[:4]):
+            mine = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.piece)
+            ids = np.frombuffer(b"".join(p.ids for p in mine), "<u4").tolist()
+            assert ids == [*whole.encode(text or "", add_special_tokens=False).ids, 0]
+            assert all(p.length == 32 for p in mine[1:]) and all(p.ids_crc32 == zlib.crc32(p.ids) for p in mine)
+    assert pack_with_tokens(docs.limit(0), folder).count() == pack_documents(docs.limit(0), folder).count() == 0
