@@ -37,17 +37,21 @@ def id_remainder(modulus: int, doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % modulus
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn_from: Column, max_rows: int):
-    """Up to ``max_rows`` labelled texts as a pandas frame (text, label): those
-    whose ids have the smallest hashes, which is a uniform sample. Only their
-    ids are sorted; texts of other rows never leave the executors."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, learn_from: Column, max_rows: int) -> DataFrame:
+    """text and label of up to ``max_rows`` labelled ids: those with the smallest
+    hashes, which is a uniform sample. Only their ids are sorted."""
     ids = (
         labels.where(learn_from & F.col(label).isNotNull() & F.col("doc_id").isNotNull())
         .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     )
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.join(F.broadcast(ids), "doc_id").select("text", "label").toPandas()
+    return texts.join(F.broadcast(ids), "doc_id").select("text", "label")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn_from: Column, max_rows: int):
+    """``labelled_texts`` as a pandas frame; texts of other rows never leave the executors."""
+    return labelled_texts(docs, labels, label, learn_from, max_rows).toPandas()
 
 
 def sorted_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:

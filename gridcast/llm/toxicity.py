@@ -10,6 +10,7 @@ pass learns from the window of every text that currently looks worst."""
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.common import id_remainder, labelled_sample, read_documents
+from gridcast.llm.common import id_remainder, labelled_texts, read_documents
 from gridcast.llm.words import LOWER, Texts, mix64, texts, words
 
 WINDOW, STRIDE = 32, 24
@@ -287,9 +288,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep_columns: bool = F
 
 
 def train_from_labels(docs: DataFrame, labels: DataFrame, learn_from, max_rows: int = 6000) -> ToxicityModel:
-    """A model from up to ``max_rows`` labelled documents for which ``learn_from`` holds."""
-    sample = labelled_sample(docs, labels, "toxic", learn_from, max_rows)
-    return train(list(sample["text"]), sample["label"].to_numpy(float))
+    """A model from up to ``max_rows`` labelled documents for which ``learn_from`` holds.
+    One task trains it, so that neither texts nor gradients need the driver's memory."""
+    sample = labelled_texts(docs, labels, "toxic", learn_from, max_rows)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(r for b in batches for r in zip(b["text"].to_pylist(), b["label"].to_pylist(), strict=True))  # in any run alike
+        model = train([text for text, _ in rows], np.array([label for _, label in rows], float))
+        yield pa.record_batch([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    fitted = sample.repartition(1).mapInArrow(fit, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else train([], np.zeros(0))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
