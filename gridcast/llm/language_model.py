@@ -8,6 +8,11 @@ grows with the number of n-grams and leaves none out. What is sent to the worker
 at a time has a fixed limit: a larger filter goes to them in portions, and the
 levels found in each are kept with the texts until the last.
 
+The chances of all words that may come next sum to at most 1. Counts are rounded
+down where they speak for a word and up where they divide. The more words there
+are, the more probes a first level takes, so that few words seem to follow another
+without ever having done so, and room for those few is set aside.
+
 Beside the model's score, each text gets its exact add-one unigram score. The
 most frequent words' counts are sent along with the filter; the rest, of which
 there can be any number, are joined."""
@@ -16,7 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +35,16 @@ from gridcast.llm.words import Texts, mix64, texts, words
 
 #: Stands for the end of a text, and as the word before the first.
 END = np.uint64(0x5851F42D4C957F2D)
-LEVELS = 48
-#: Filter bits for each "n-gram, level", and probes for each.
-ROOM, PROBES = 12, 4
+#: The least count of each level, four levels to a doubling; level 0 is a count of 0.
+LEAST = np.unique(np.ceil(2 ** (np.arange(-4, 168) / 4)).astype(np.int64) * (np.arange(-4, 168) >= 0))
+#: The largest count of each level.
+MOST = np.append(LEAST[1:], LEAST[-1] * 2) - 1
+#: Words that may seem to follow another without having done so, on average.
+FALSE_FOLLOWERS = 4
+#: Probes for each level above the first. A count is read one level too high once in 2**MORE_PROBES times.
+MORE_PROBES = 6
 FLUSH = 1 << 22
+CHUNK = 1 << 17
 
 
 def tokens(t: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -50,79 +61,68 @@ def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
 
 
 def level_of(counts: np.ndarray) -> np.ndarray:
-    """1 for a count of 1, 2 for 2 and 3, 3 for 4 to 7, and so on."""
-    return np.minimum(np.frexp(counts.astype(np.float64))[1], LEVELS - 1)
+    return np.searchsorted(LEAST, counts, "right") - 1
 
 
-def probes(keys: np.ndarray, level: np.ndarray | int, part_bits: np.ndarray | int) -> np.ndarray:
+def probes(keys: np.ndarray, level: int, bits: int, first_probes: int) -> np.ndarray:
     """Bit places within the keys' part of the filter, one row per probe."""
-    seed = mix64(keys + np.asarray(level, np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
+    seed = mix64(keys + np.uint64(level * 0xC2B2AE3D27D4EB4F % 2**64))
     step = (seed >> np.uint64(32)) | np.uint64(1)
-    return np.stack([((seed + np.uint64(k) * step) & np.uint64(0xFFFFFFFF)) * np.asarray(part_bits, np.uint64) >> np.uint64(32) for k in range(PROBES)])
-
-
-@dataclass
-class Filter:
-    """Some parts of the filter: their bytes, where each begins, and its bits (0 if absent)."""
-
-    data: np.ndarray
-    begins: np.ndarray
-    part_bits: np.ndarray
-
-    def levels(self, keys: np.ndarray) -> np.ndarray:
-        """The level of each n-gram's count; 0 where these parts have none."""
-        of = part_of(keys, len(self.begins)).astype(np.int64)
-        found, level = np.zeros(len(keys), np.int64), 1
-        live = np.flatnonzero(self.part_bits[of])
-        while len(live) and level < LEVELS:
-            places = probes(keys[live], level, self.part_bits[of[live]]).astype(np.int64)
-            hit = (self.data[self.begins[of[live]] + (places >> 3)] >> (places & 7).astype(np.uint8) & 1).all(0)
-            live = live[hit]
-            found[live] = level
-            level += 1
-        return found
+    number = first_probes if level == 1 else MORE_PROBES
+    return np.stack([((seed + np.uint64(k) * step) & np.uint64(0xFFFFFFFF)) * np.uint64(bits) >> np.uint64(32) for k in range(number)])
 
 
 @dataclass
 class Model:
-    filter: Filter
-    typical: np.ndarray  # mean count of the n-grams of each level
+    """What goes to the workers beside the filter."""
+
+    first_probes: np.ndarray  # of each part of the filter
     vocabulary: np.ndarray  # the most frequent words, ascending
     counts: np.ndarray
     n_tokens: int
     n_words: int
+    spare: float  # count set aside for false followers
+    trust: float  # the count of a word at which its followers weigh as much as all words
 
     def known(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Counts of the frequent words, and which of the words are among them."""
+        if not len(self.vocabulary):
+            return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
         at = np.minimum(np.searchsorted(self.vocabulary, keys), len(self.vocabulary) - 1)
         among = self.vocabulary[at] == keys
         return np.where(among, self.counts[at], 0), among
 
-    def read(self, t: Texts, earlier: pa.Array) -> dict[str, np.ndarray]:
-        """What the filter and the vocabulary say of each token. ``earlier``: for each
-        text, the levels of its words and pairs in portions sent before, if any."""
+    def levels(self, keys: np.ndarray, bits: dict[int, Broadcast]) -> np.ndarray:
+        """The level of each n-gram's count; 0 where the given parts have none."""
+        keys, back = np.unique(keys, return_inverse=True)
+        cuts = np.searchsorted(part_of(keys, len(self.first_probes)), np.arange(len(self.first_probes) + 1))
+        found = np.zeros(len(keys), np.uint8)
+        for part, shared in bits.items():
+            live, level = np.arange(cuts[part], cuts[part + 1]), 1
+            data = np.frombuffer(shared.value, np.uint8)
+            while len(live):
+                places = probes(keys[live], level, 8 * len(data), int(self.first_probes[part])).astype(np.int64)
+                live = live[(data[places >> 3] >> (places & 7).astype(np.uint8) & 1).all(0)]
+                found[live] = level
+                level += 1
+                if level == len(LEAST):
+                    break
+        return found[back]
+
+    def read(self, t: Texts, bits: dict[int, Broadcast], earlier: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Words, the levels of each and of the pair that it ends, and where each text
+        begins. ``earlier``: each text's levels in portions sent before, if any."""
         current, pairs, of = tokens(t)
-        distinct, back = np.unique(current, return_inverse=True)
-        exact, among = self.known(distinct)
-        single = np.zeros(len(distinct), np.int64)
-        single[~among] = self.filter.levels(distinct[~among])
-        some, at = np.unique(pairs, return_inverse=True)
-        levels = np.stack([single[back], self.filter.levels(some)[at]])
+        levels = np.stack([self.levels(current, bits), self.levels(pairs, bits)])
         if not earlier.null_count:
             levels = np.maximum(levels, np.frombuffer(b"".join(earlier.to_pylist()), np.uint8).reshape(-1, 2).T)
-        exact, among = exact[back], among[back]
-        count = np.where(among, exact, self.typical[levels[0]])
-        return {"of": of, "word": current, "exact": exact, "among": among, "count": count,
-                "before": np.roll(count, 1), "levels": levels, "pair": levels[1]}  # the last token is an end
+        return current, levels, of
 
-    def log_probability(self, x: dict[str, np.ndarray], weights: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability: a mix of how often it follows the word
-        before and how often it comes at all. ``weights``: how far to trust the
-        former, by the level of the count of the word before."""
-        single = (x["count"] + 1) / (self.n_tokens + self.n_words + 1)
-        follows = np.minimum(self.typical[x["pair"]] / np.maximum(x["before"], 1), 1)
-        trust = weights[level_of(np.maximum(x["before"], 1))]
-        return np.log10(trust * follows + (1 - trust) * single)
+    def probability(self, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        """The chance of a word after another, by the levels of both and of their pair."""
+        single = (LEAST[word] + 1) / (self.n_tokens + self.n_words + 1)
+        follows = np.where((word > 0) & (before > 0), LEAST[pair], 0) * (1 - 2.0 ** (1 - MORE_PROBES))
+        return (follows + self.trust * single) / (MOST[before] + self.spare + self.trust)
 
 
 def sums(values: np.ndarray, of: np.ndarray) -> np.ndarray:
@@ -165,83 +165,78 @@ def gather(docs: DataFrame, parts: int) -> DataFrame:
             keys, counts = keys[order], counts[order].astype(np.int64)
             first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
             merged.append((keys[first], np.add.reduceat(counts, first) if len(first) else counts))
+        (vocabulary, times), (_, pair_times) = merged
         keys, counts = (np.concatenate(x) for x in zip(*merged))
         levels = level_of(counts)
-        bits = np.zeros(8 * math.ceil(levels.sum() * ROOM / 8), bool)
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            bits[probes(keys[levels >= level], level, len(bits)).ravel().astype(np.int64)] = True
-        (vocabulary, times), _ = merged
+        # words are dealt out evenly, so this part tells how many there are in all
+        first_probes = max(MORE_PROBES, math.ceil(math.log2(max(len(vocabulary), 1) * parts / FALSE_FOLLOWERS)))
+        entries = len(keys) * first_probes + (levels - 1).sum() * MORE_PROBES
+        bits = np.zeros(8 * math.ceil(entries / math.log(2) / 8), bool)
+        for level in range(1, int(levels.max()) + 1):
+            keys, levels = keys[levels >= level], levels[levels >= level]
+            for k in range(0, len(keys), CHUNK):
+                bits[probes(keys[k:k + CHUNK], level, len(bits), first_probes).ravel().astype(np.int64)] = True
+        own = level_of(times)
         row = {"part": group["part"][0].as_py(), "words": vocabulary.view(np.int64), "times": times,
-               "bits": np.packbits(bits, bitorder="little").tobytes(),
-               "level_n": np.bincount(levels, minlength=LEVELS), "level_sum": np.bincount(levels, counts, LEVELS).astype(np.int64)}
+               "bits": np.packbits(bits, bitorder="little").tobytes(), "first_probes": first_probes,
+               "false_rate": float(bits.mean() ** first_probes), "pairs_once": int((pair_times == 1).sum()),
+               "level_n": np.bincount(own, minlength=len(LEAST)),
+               "level_sum": np.bincount(own, times, len(LEAST)).astype(np.int64)}
         return pa.table({k: pa.array([v]) for k, v in row.items()})
 
     counted = docs.select("text").mapInArrow(count, "part long, pair long, keys binary, counts binary")
     return counted.groupBy("part").applyInArrow(
-        total, "part long, words array<long>, times array<long>, bits binary, level_n array<long>, level_sum array<long>")
+        total, "part long, words array<long>, times array<long>, bits binary, first_probes long, false_rate double, pairs_once long, "
+               "level_n array<long>, level_sum array<long>")
 
 
 @dataclass
 class Trained:
-    """A model on the driver: its last portion is with the workers, earlier ones are
-    read from ``ranges`` as they are needed."""
+    """A model on the driver; its filter is read from ``ranges``, part by part, as it is sent."""
 
     ranges: DataFrame
-    sizes: np.ndarray  # bytes of each part of the filter
     portions: list[tuple[int, int]]  # first and last part
     counts: DataFrame  # word, n
     model: Model
-    shared: Broadcast | None = None
-    weights: np.ndarray | None = None
-
-    def send(self, portion: tuple[int, int]) -> Broadcast:
-        first, last = portion
-        sizes = np.where((np.arange(len(self.sizes)) >= first) & (np.arange(len(self.sizes)) <= last), self.sizes, 0)
-        begins = np.cumsum(sizes) - sizes
-        data = np.zeros(sizes.sum(), np.uint8)
-        for r in self.ranges.where(F.col("part").between(first, last)).select("part", "bits").toLocalIterator():
-            data[begins[r["part"]]:begins[r["part"]] + len(r["bits"])] = np.frombuffer(r["bits"], np.uint8)
-        return self.ranges.sparkSession.sparkContext.broadcast(replace(self.model, filter=Filter(data, begins, 8 * sizes)))
+    shared: Broadcast
+
+    def send(self, portion: tuple[int, int]) -> dict[int, Broadcast]:
+        rows = self.ranges.where(F.col("part").between(*portion)).select("part", "bits").toLocalIterator()
+        return {r["part"]: self.ranges.sparkSession.sparkContext.broadcast(bytes(r["bits"])) for r in rows}
 
     def prepared(self, docs: DataFrame, row: Column) -> DataFrame:
         """row, text and the levels found in all portions but the last (NULL if there is one only)."""
         docs = docs.select(row.alias("row"), "text", F.lit(None).cast("binary").alias("levels"))
+        model = self.shared
         for portion in self.portions[:-1]:
-            shared = self.send(portion)
+            bits = self.send(portion)
 
-            def run(batches: Iterator[pa.RecordBatch], shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
+            def run(batches: Iterator[pa.RecordBatch], bits: dict[int, Broadcast] = bits) -> Iterator[pa.RecordBatch]:
                 for b in batches:
                     for t in texts(b["text"]):
                         some = b.slice(t.first, len(t))
-                        x = shared.value.read(t, some["levels"])
-                        levels = x["levels"].T.astype(np.uint8)
-                        each = [levels[i:j].tobytes() for i, j in zip(x["of"], x["of"][1:])]
+                        _, levels, of = model.value.read(t, bits, some["levels"])
+                        each = [levels[:, i:j].T.tobytes() for i, j in zip(of, of[1:])]
                         yield pa.record_batch([some["row"], some["text"], pa.array(each, pa.binary())], ["row", "text", "levels"])
 
             docs = stored(docs.mapInArrow(run, docs.schema), "found_levels")
-            shared.unpersist()
+            for part in bits.values():
+                part.unpersist()
         return docs
 
 
-def fit_weights(docs: DataFrame, trained: Trained) -> np.ndarray:
-    """By level of the word before: the share of pairs that occur again elsewhere."""
-    shared = trained.shared
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, again = np.zeros(LEVELS), np.zeros(LEVELS)
-        for b in batches:
-            for t in texts(b["text"]):
-                x = shared.value.read(t, b["levels"].slice(t.first, len(t)))
-                level = level_of(np.maximum(x["before"], 1))
-                n += np.bincount(level, minlength=LEVELS)
-                again += np.bincount(level, x["pair"] > 1, LEVELS)
-        yield pa.record_batch([pa.array(np.arange(LEVELS)), pa.array(n), pa.array(again)], ["level", "n", "again"])
+def even_weight(level_n: np.ndarray, level_sum: np.ndarray, pairs_once: int) -> float:
+    """The count of a word at which its own followers weigh as much as all words.
 
-    rows = trained.prepared(docs, F.lit(0)).mapInArrow(run, "level long, n double, again double").groupBy("level").agg(F.sum("n"), F.sum("again")).collect()
-    weights = np.zeros(LEVELS)
-    for level, n, again in rows:
-        weights[level] = again / (n + 2)
-    return weights
+    Pairs seen once tell how many of the coming pairs will be new. The weight is such
+    that the model expects as many, given how often the words before them occur."""
+    mean = level_sum / np.maximum(level_n, 1)
+    low, high = 1e-3, 1e9
+    for _ in range(100):
+        middle = math.sqrt(low * high)
+        fresh = (level_sum * middle / (mean + middle)).sum()
+        low, high = (middle, high) if fresh < pairs_once else (low, middle)
+    return low
 
 
 def portions_of(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:
@@ -256,38 +251,43 @@ def portions_of(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:
     return out
 
 
-def train(docs: DataFrame, filter_bits: int = 1 << 29, frequent_words: int = 1 << 20) -> Trained:
+def frequent(ranges: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words that occur ``least`` times or more, ascending, and their counts."""
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for w, n in zip(b["words"], b["times"]):
+                w, n = w.values.to_numpy(), n.values.to_numpy()
+                yield pa.record_batch([pa.array([x[n >= least].tobytes()]) for x in (w, n)], ["words", "times"])
+
+    rows = ranges.select("words", "times").mapInArrow(pick, "words binary, times binary").collect()
+    words_, times = (np.frombuffer(b"".join(r[c] for r in rows), kind) for c, kind in (("words", np.uint64), ("times", np.int64)))
+    order = np.argsort(words_)
+    return words_[order], times[order]
+
+
+def train(docs: DataFrame, filter_bits: int = 1 << 31, frequent_words: int = 1 << 18) -> Trained:
     """The model of all texts.
 
-    At most ``filter_bits`` bits and ``frequent_words`` counts go to the workers at a time."""
-    parts = max(16, docs.rdd.getNumPartitions() // 2)  # grows with the input, so that each part fits a task
+    At most ``filter_bits`` bits and ``frequent_words`` exact counts go to the workers
+    at a time. Neither changes any result."""
+    parts = max(16, docs.rdd.getNumPartitions())  # grows with the input, so that each part fits a task
     ranges = stored(gather(docs, parts), "ngram_counts")
-    counts = ranges.select(F.explode(F.arrays_zip("words", "times")).alias("x")).select(F.col("x.words").alias("word"), F.col("x.times").alias("n"))
-    size = F.floor(8 * F.log2("n"))
-    n_words = n_tokens = frequent = 0
-    least = None
-    for r in counts.groupBy(size.alias("size")).agg(F.count("*").alias("words"), F.sum("n").alias("tokens")).orderBy(F.desc("size")).collect():
-        n_words, n_tokens = n_words + r["words"], n_tokens + r["tokens"]
-        if n_words <= frequent_words:
-            least, frequent = r["size"], n_words
-    top = counts.where(size >= least).toPandas() if frequent else counts.limit(0).toPandas()
-    vocabulary = top["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(vocabulary)
-    times = top["n"].to_numpy()[order]
-    vocabulary = vocabulary[order] if frequent else np.array([END])
-    times = times if frequent else np.zeros(1, np.int64)
-    del top
-    sizes = np.zeros(parts, np.int64)
-    level_n, level_sum = np.zeros(LEVELS), np.zeros(LEVELS)
-    for r in ranges.select("part", F.octet_length("bits").alias("size"), "level_n", "level_sum").collect():
-        sizes[r["part"]] = r["size"]
+    sizes, first_probes = np.zeros(parts, np.int64), np.zeros(parts, np.int64)
+    level_n, level_sum = np.zeros(len(LEAST), np.int64), np.zeros(len(LEAST), np.int64)
+    pairs_once, false_rate = 0, 0.0
+    for r in ranges.select("part", F.octet_length("bits").alias("size"), "first_probes", "false_rate", "pairs_once", "level_n", "level_sum").collect():
+        sizes[r["part"]], first_probes[r["part"]] = r["size"], r["first_probes"]
         level_n, level_sum = level_n + r["level_n"], level_sum + r["level_sum"]
-    none = Filter(np.zeros(0, np.uint8), np.zeros(parts, np.int64), np.zeros(parts, np.int64))
-    model = Model(none, level_sum / np.maximum(level_n, 1), vocabulary, times, n_tokens, n_words)
-    trained = Trained(ranges, sizes, portions_of(sizes, filter_bits // 8), counts, model)
-    trained.shared = trained.send(trained.portions[-1])
-    trained.weights = fit_weights(docs, trained)
-    return trained
+        pairs_once, false_rate = pairs_once + r["pairs_once"], false_rate + r["false_rate"] / parts
+    above = np.cumsum(level_n[::-1])[::-1]
+    least = int(np.argmax(np.append(above, 0) <= frequent_words))
+    vocabulary, times = frequent(ranges, int(np.append(LEAST, MOST[-1] + 1)[least]))
+    n_words = int(level_n.sum())
+    followers = n_words * false_rate
+    model = Model(first_probes, vocabulary, times, int(level_sum.sum()), n_words,
+                  followers + 3 * math.sqrt(followers), even_weight(level_n, level_sum, pairs_once))
+    counts = ranges.select(F.explode(F.arrays_zip("words", "times")).alias("x")).select(F.col("x.words").alias("word"), F.col("x.times").alias("n"))
+    return Trained(ranges, portions_of(sizes, filter_bits // 8), counts, model, docs.sparkSession.sparkContext.broadcast(model))
 
 
 def score_texts(docs: DataFrame, trained: Trained, *keep: Column) -> DataFrame:
@@ -295,20 +295,21 @@ def score_texts(docs: DataFrame, trained: Trained, *keep: Column) -> DataFrame:
 
     An empty or NULL text is a single end. Words never counted have add-one mass."""
     picked = trained.prepared(docs, F.struct(F.col("doc_id").cast("long").alias("doc_id"), *keep))
-    shared, weights = trained.shared, trained.weights
+    shared, bits = trained.shared, trained.send(trained.portions[-1])
     schema = picked.select("row").schema.add("n_tokens", "long").add("n_frequent", "long").add("logs", "double").add("score", "double").add("rare", T.ArrayType(T.LongType()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for t in texts(b["text"]):
-                x = shared.value.read(t, b["levels"].slice(t.first, len(t)))
-                rare = np.flatnonzero(~x["among"])
-                where = np.searchsorted(rare, x["of"]).astype(np.int32)
+                model = shared.value
+                word, levels, of = model.read(t, bits, b["levels"].slice(t.first, len(t)))
+                exact, among = model.known(word)
+                chance = model.probability(levels[0], np.roll(levels[0], 1), levels[1])  # the last token is an end
+                rare = np.flatnonzero(~among)
                 yield pa.record_batch([
-                    b["row"].slice(t.first, len(t)), pa.array(np.diff(x["of"])), pa.array(sums(x["among"].astype(np.int64), x["of"])),
-                    pa.array(sums(np.where(x["among"], np.log10(x["exact"] + 1), 0), x["of"])),
-                    pa.array(sums(shared.value.log_probability(x, weights), x["of"])),
-                    pa.ListArray.from_arrays(pa.array(where), pa.array(x["word"][rare].view(np.int64)))], schema.names)
+                    b["row"].slice(t.first, len(t)), pa.array(np.diff(of)), pa.array(sums(among.astype(np.int64), of)),
+                    pa.array(sums(np.where(among, np.log10(exact + 1), 0), of)), pa.array(sums(np.log10(chance), of)),
+                    pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, of).astype(np.int32)), pa.array(word[rare].view(np.int64)))], schema.names)
 
     scored = stored(picked.mapInArrow(run, schema).withColumn("key", F.monotonically_increasing_id()), "text_scores")
     rest = scored.select("key", F.explode("rare").alias("word")).groupBy("key", "word").agg(F.count("*").alias("times"))

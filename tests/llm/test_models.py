@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from gridcast.llm import language_model, nearest, quality_model, toxicity
@@ -52,6 +53,27 @@ def test_scores_of_the_language_model(spark, documents):
     assert language_model.score_texts(empty, language_model.train(empty, 1 << 12)).count() == 0
 
 
+def test_chances_of_the_next_word_are_probabilities(documents):
+    draw = np.random.default_rng(6)
+    texts = [" ".join(f"w{min(int(x), 9000)}" for x in draw.zipf(1.3, 400)) for _ in range(150)]
+    trained = language_model.train(documents(texts))
+    model, bits = trained.model, trained.send(trained.portions[0])
+    block = next(language_model.texts(pa.array(texts)))
+    every, counts = np.unique(language_model.tokens(block)[0], return_counts=True)
+    levels = np.append(model.levels(every, bits), 0)  # 0: a word never seen
+    assert (language_model.LEAST[levels[:-1]] <= counts).mean() > 0.95
+    for place in [*np.argsort(-counts)[:40], *range(0, len(every), 50)]:
+        pairs = language_model.mix64(every[place:place + 1] * np.uint64(0x9E3779B97F4A7C15) + every)
+        chances = model.probability(levels, levels[place], np.append(model.levels(pairs, bits), 0))
+        assert 0.7 < chances.sum() <= 1 and chances.min() > 0
+
+
+def test_repeated_rows_and_clashing_columns_of_the_language_model(documents):
+    docs = documents([(1, "a b"), (1, "a b"), (None, "c"), (2, None), (3, "b " * 200_000)], extra=("word", "n", "key", "row", "levels"))
+    rows = language_model.score_texts(docs, language_model.train(docs)).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens, r.n_known) for r in rows) == [(0, 2, 2), (1, 3, 3), (1, 3, 3), (2, 1, 1), (3, 200_001, 200_001)]
+
+
 def held_out_hits(documents, score, train):
     """Share of unseen texts on the right side of one half; the label is a single marked word."""
     draw = random.Random(4)
