@@ -99,6 +99,10 @@ def meeting_points(grams: np.ndarray, threshold: float) -> list[tuple[list[int],
     return out
 
 
+def set_hash(grams: np.ndarray) -> int:
+    return int(mix64(grams * SPREAD).sum(dtype=np.uint64).view(np.int64))
+
+
 class Groups:
     """Which nodes are connected, by what this task has seen."""
 
@@ -153,30 +157,35 @@ def candidate_links(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], It
     return run
 
 
-def tree_links(nodes: list[int], sets: list[np.ndarray], threshold: float, groups: Groups) -> Iterator[tuple[int, int]]:
+def tree_links(nodes: list[int], sets: list[np.ndarray], threshold: float) -> Iterator[tuple[int, int]]:
     """Links between sets, as many as it takes to connect what is linked.
 
     Sorted by their beginnings, the sets are the leaves of a prefix tree, left to
-    right. ``hits`` holds the overlap along the path to the current leaf."""
+    right. ``hits`` holds the overlap along the path to the current leaf. Leaves that
+    are connected with the set already are passed over without a look."""
     order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u8").tobytes())
     nodes, sets = [nodes[i] for i in order], [sets[i] for i in order]
-    fork = [0]
-    for a, b in zip(sets, sets[1:]):
+    fork = np.zeros(len(sets), np.int64)
+    for i, (a, b) in enumerate(zip(sets, sets[1:]), 1):
         n = min(len(a), len(b))
         differ = np.flatnonzero(a[:n] != b[:n])
-        fork.append(int(differ[0]) if len(differ) else n)
-    apart = len({groups.find(x) for x in nodes})
+        fork[i] = differ[0] if len(differ) else n
+    sizes = np.array([len(x) for x in sets])
+    hits = np.zeros(sizes.max(initial=0) + 1, np.int64)
+    group = np.unique(nodes, return_inverse=True)[1]
+    apart = len(set(group.tolist()))
     for i, own in enumerate(sets):
         if apart == 1:
             return
-        hits, known, cut = np.zeros(max(map(len, sets[i:])) + 1, np.int64), 0, None
-        for j in range(i + 1, len(sets)):
-            known = min(known, fork[j])
-            if cut is not None and fork[j] >= cut:
-                continue  # still below the branch that was left
-            cut, other = None, sets[j]
-            if groups.find(nodes[i]) == groups.find(nodes[j]) or not threshold * len(own) - 1e-9 <= len(other) <= len(own) / threshold + 1e-9:
-                continue
+        later = slice(i + 1, None)
+        fits = (group[later] != group[i]) & (sizes[later] >= threshold * len(own) - 1e-9) & (sizes[later] <= len(own) / threshold + 1e-9)
+        known, cut, last, common = 0, None, i, len(own)
+        for j in (np.flatnonzero(fits) + i + 1).tolist():
+            common, last = min(common, int(fork[last + 1:j + 1].min())), j
+            if group[i] == group[j] or (cut is not None and common >= cut):
+                continue  # connected meanwhile, or still below the branch that was left
+            # up to where this leaf's path left the one seen last, the overlap is known
+            known, cut, common, other = min(known, common), None, len(hits), sets[j]
             while known < len(other):
                 part = other[known:known + STEP]
                 at = np.searchsorted(own, part)
@@ -188,19 +197,16 @@ def tree_links(nodes: list[int], sets: list[np.ndarray], threshold: float, group
                     break
             else:
                 both = int(hits[len(other)])
-                if both >= threshold * (len(own) + len(other) - both) - 1e-9 and groups.join(nodes[i], nodes[j]):
+                if both >= threshold * (len(own) + len(other) - both) - 1e-9:
+                    group[group == group[j]] = group[i]
                     apart -= 1
                     yield nodes[i], nodes[j]
 
 
-def near_copies(docs: DataFrame, *, size: int = 5, threshold: float = 0.8) -> DataFrame:
-    """doc_id, n_shingles and component_id of every row: the number of its distinct
-    n-grams of ``size`` words, and the smallest doc_id that links lead to, itself
-    included.
-
-    Texts without words have no n-grams and no links. Repeated rows each return and
-    are linked by their own text. Rows without an id belong to the component of an
-    equal text, if any, and form no links of their own."""
+def classes(docs: DataFrame, size: int, threshold: float) -> DataFrame:
+    """doc_id, text_hash and n (distinct n-grams) of every row, and ``first``: the
+    doc_id and text_hash of the row that stands for all that it is connected with.
+    ``first`` is NULL for texts without words and where no equal text has an id."""
     counts = docs.sparkSession.sparkContext.broadcast(word_counts(docs))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,18 +214,20 @@ def near_copies(docs: DataFrame, *, size: int = 5, threshold: float = 0.8) -> Da
             for t in texts(b["text"]):
                 grams, of = ngram_sets(t, words(t, lower=True), counts.value, size)
                 each = [grams[x:y] for x, y in zip(of, of[1:])]
-                codes = [(int(mix64(g * SPREAD).sum(dtype=np.uint64).view(np.int64)), int(mix64(g ^ SPREAD).sum(dtype=np.uint64).view(np.int64))) for g in each]
+                codes = [(set_hash(g), int(mix64(g ^ SPREAD).sum(dtype=np.uint64).view(np.int64))) for g in each]
                 meet = [[{"keys": k, "bits": p} for k, p in meeting_points(g, threshold)] if len(g) else [] for g in each]
                 yield pa.record_batch(
-                    [b["doc_id"].slice(t.first, len(t)), pa.array(np.diff(of)), *(pa.array(c, pa.int64()) for c in zip(*codes)),
+                    [b["doc_id"].slice(t.first, len(t)), b["text_hash"].slice(t.first, len(t)), pa.array(np.diff(of)), *(pa.array(c, pa.int64()) for c in zip(*codes)),
                      pa.array(meet, pa.list_(pa.struct([("keys", pa.list_(pa.int64())), ("bits", pa.binary())])))],
-                    ["doc_id", "n", "code", "code2", "meet"])
-
-    plain = docs.select(F.col("doc_id").cast("long"), "text")
-    sets = stored(plain.mapInArrow(describe, "doc_id long, n long, code long, code2 long, meet array<struct<keys: array<long>, bits: binary>>"), "ngram_sets")
-    equal = sets.where("n > 0").groupBy("code", "code2", "n").agg(F.min("doc_id").alias("node"))
-    nodes = sets.join(equal.where("node IS NOT NULL").select(F.col("node").alias("doc_id"), "code", "code2"), ["doc_id", "code", "code2"]).select(
-        F.col("doc_id").alias("node"), "n", F.explode("meet").alias("meet"))
+                    ["doc_id", "text_hash", "n", "code", "code2", "meet"])
+
+    plain = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    sets = stored(plain.mapInArrow(describe, "doc_id long, text_hash long, n long, code long, code2 long, meet array<struct<keys: array<long>, bits: binary>>"), "ngram_sets")
+    equal = sets.where("n > 0").groupBy("code", "code2", "n").agg(
+        F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))).alias("first"))
+    named = equal.where("first IS NOT NULL").select("first.*", "code", "code2")
+    # a set's node is its first hash
+    nodes = sets.join(named, ["doc_id", "text_hash", "code", "code2"]).select(F.col("code").alias("node"), "n", F.explode("meet").alias("meet"))
     nodes = nodes.select("node", "n", "meet.*", F.length("meet.bits").alias("width"))
     places = nodes.select("node", "width", F.explode("keys").alias("key"))
     shared = places.withColumn("times", F.count("*").over(Window.partitionBy("key"))).where("times > 1").drop("times")
@@ -234,7 +242,7 @@ def near_copies(docs: DataFrame, *, size: int = 5, threshold: float = 0.8) -> Da
                 rows = [grams[x:y].tobytes() for x, y in zip(of, of[1:])]
                 yield pa.record_batch([b["node"].slice(t.first, len(t)), b["root"].slice(t.first, len(t)), pa.array(rows, pa.binary())], ["node", "root", "grams"])
 
-    members = plain.join(clusters, F.col("doc_id") == F.col("node")).select("node", "root", "text")
+    members = plain.join(named.join(clusters, F.col("code") == F.col("node")), ["doc_id", "text_hash"]).select("node", "root", "text")
     members = stored(members.mapInArrow(sets_of, "node long, root long, grams binary").where("length(grams) > 0"), "cluster_sets")
     blocks = members.groupBy("root").agg(F.ceil(F.sum(F.length("grams")) / (8 * BLOCK)).cast("int").alias("blocks"))
     dealt = members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
@@ -250,24 +258,40 @@ def near_copies(docs: DataFrame, *, size: int = 5, threshold: float = 0.8) -> Da
             nodes, grams, found = table["node"].to_pylist(), table["grams"], []
             for a, b in zip(cuts, cuts[1:]):
                 some = [np.frombuffer(x.as_buffer(), np.uint64) for x in grams[a:b]]
-                found += tree_links(nodes[a:b], some, threshold, Groups())
+                found += tree_links(nodes[a:b], some, threshold)
             if found:
                 yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
 
     order = ["root", "low", "high"]
     links = dealt.repartition(*order).sortWithinPartitions(*order).mapInArrow(link, "a long, b long")
     roots = components(links)
-    placed = sets.join(equal, ["code", "code2", "n"], "left").join(roots, "node", "left")
-    return placed.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "node", "doc_id").alias("component_id"))
+    placed = equal.join(roots, F.col("code") == F.col("node"), "left")
+    # few sets have links, so only those look for the least of their component
+    least = placed.where("root IS NOT NULL").groupBy("root").agg(F.min("first").alias("least"))
+    placed = placed.join(least, "root", "left").select("code", "code2", "n", F.coalesce("least", "first").alias("first"))
+    return sets.join(placed, ["code", "code2", "n"], "left").select("doc_id", "text_hash", "n", "first")
+
+
+def near_copies(docs: DataFrame, *, size: int = 5, threshold: float = 0.8) -> DataFrame:
+    """doc_id, n_shingles and component_id of every row: the number of its distinct
+    n-grams of ``size`` words, and the smallest doc_id that links lead to, itself
+    included.
+
+    Texts without words have no n-grams and no links. Repeated rows each return and
+    are linked by their own text, also where different texts share an id. Rows without
+    an id belong to the component of an equal text, if any, and form no links of their
+    own."""
+    return classes(docs, size, threshold).select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
-def one_of_each(docs: DataFrame, **options) -> DataFrame:
+def one_of_each(docs: DataFrame, *, size: int = 5, threshold: float = 0.8) -> DataFrame:
     """``docs`` with one row of each group of near copies, the one with the smallest
-    id. Rows without an id stay."""
-    found = near_copies(docs, **options)
-    extra = found.where("doc_id <> component_id").select("doc_id").distinct()
-    named = docs.where("doc_id IS NOT NULL").join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    id. Rows without an id stay, and so does one of each repeated row without words."""
+    found = classes(docs, size, threshold)
+    extra = found.where(F.struct("doc_id", "text_hash") != F.col("first")).select("doc_id", "text_hash").distinct()
+    named = docs.where("doc_id IS NOT NULL").select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    named = named.join(extra, ["doc_id", "text_hash"], "left_anti").dropDuplicates(["doc_id", "text_hash"])
+    return named.select("doc.*").unionByName(docs.where("doc_id IS NULL"))
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

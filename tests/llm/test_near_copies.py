@@ -1,9 +1,12 @@
 import random
 import re
+import time
 from collections import Counter
 
+import numpy as np
+
 from gridcast.llm.components import components
-from gridcast.llm.near_copies import near_copies, one_of_each
+from gridcast.llm.near_copies import near_copies, one_of_each, tree_links
 
 
 def by_hand(texts, size, threshold):
@@ -50,6 +53,30 @@ def test_repeated_rows_and_missing_ids(documents):
     assert near_copies(documents([])).count() == 0
 
 
+def test_different_texts_with_one_id(documents):
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (2, "u v w x y z"), (3, "U v w x y z"), (4, "k l m n o p"), (2, ""), (2, "")]
+    found = Counter((r.doc_id, r.component_id) for r in near_copies(documents(rows)).collect())
+    assert found == {(1, 1): 1, (2, 1): 1, (2, 2): 3, (3, 2): 1, (4, 4): 1}
+    kept = [(r.doc_id, r.text) for r in one_of_each(documents(rows)).collect()]
+    assert sorted(kept) == [(1, "a b c d e f"), (2, ""), (2, "u v w x y z"), (4, "k l m n o p")]
+
+
+def test_many_copies_and_one_outsider_take_little_work():
+    draw = np.random.default_rng(7)
+    base = np.arange(100, dtype=np.uint64) * np.uint64(1000)
+    sets = []
+    for _ in range(20_000):
+        own = base.copy()
+        own[draw.integers(100)] += np.uint64(draw.integers(1, 999))
+        sets.append(own)
+    outsider = base.copy()
+    outsider[::4] += np.uint64(1)
+    began = time.process_time()
+    links = list(tree_links(list(range(20_001)), [*sets[:9000], outsider, *sets[9000:]], 0.8))
+    assert len(links) == 19_999 and all(9000 not in x for x in links)
+    assert time.process_time() - began < 60
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 99), (99, 100), (7, 7)], "a long, b long")
     assert {r.node: r.root for r in components(links).collect()} == {i: 0 for i in range(61)} | {99: 99, 100: 99}
