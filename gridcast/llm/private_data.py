@@ -2,11 +2,12 @@
 
 Patterns propose spans: e-mail and network addresses, card and phone numbers that
 pass their checks, which always count, and credentials and names, which are less
-certain. Three labellers judge each span: its strict form, a gazetteer of what
+certain and give way where they overlap the former. Three labellers judge each span: its strict form, a gazetteer of what
 such a value tends to contain, and the words before it. Nothing says how good they
 are, so expectation-maximisation estimates that from how they agree over the whole
-corpus. The estimated labels then train a small classifier on the spans' form and
-context, which decides on the uncertain ones.
+corpus. The estimated labels then train a small classifier on the votes and on what no
+labeller looks at: the spans' length, their share of digits and whether they stand in
+quotes or brackets. It decides on the uncertain ones.
 
 Texts are searched with built-in column functions only. The estimates start from
 counts of how often each combination of votes and forms occurs, of which there are
@@ -55,12 +56,13 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", ".", r"^[1-9]", r"^(?:10|127|172|192)\.", r"(?i)\bip\b|host|server|address|from", True),
     Kind("card", r"[0-9](?:[\x20-]?[0-9]){11,}+", None, r"^[0-9]{4}", rf"^(?:{ISSUERS})", r"(?i)card|visa|pay|account|credit", True),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", r"^\+[0-9]+[ (-]", rf"^\+(?:{CALLING_CODES})", r"(?i)phone|tel|call|mobile|fax|contact", True),
-    Kind("secret", r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]{15,}+", None, r"^(?:[0-9a-f]+|(?=.*[a-z])(?=.*[A-Z]).*)$",
+    Kind("secret", r"(?<![A-Za-z0-9])(?=[0-9]{20}|[0-9]*+[A-Za-z])[A-Za-z]*+[0-9][A-Za-z0-9]{15,}+", None, r"^(?:[0-9a-f]+|(?=.*[a-z])(?=.*[A-Z]).*)$",
          rf"^(?:{CREDENTIALS})", r"(?i)(?:token|passw(?:or)?d|secret|key|credential)\w*[\x20:=\"']{1,6}$"),
     Kind("name", r"(?<![A-Za-z])[A-Z][a-z]++ [A-Z][a-z]++(?![A-Za-z])", None, r"^[A-Z][a-z]{2,11} [A-Z][a-z]{2,14}$",
          rf"^(?:{GIVEN_NAMES.replace(' ', '|')}) ", r"(?:Mr|Mrs|Ms|Dr|Prof)\.? $|(?i:name|author|signed|dear)[ :]{1,2}$"),
 )
-SHAPES = 6
+#: What the classifier sees beside the votes, and how many values each has.
+LOOKS = {"size": 6, "digits": 4, "enclosed": 2}
 
 
 def places(text: Column, kind: Kind) -> Column:
@@ -107,19 +109,28 @@ def valid(kind: Kind, value: Column) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """All spans proposed in a text, each with its votes and its shape."""
+    """All spans proposed in a text, each with its votes and looks. Uncertain ones that
+    overlap a certain one are left out."""
     def judged(number: int, kind: Kind) -> Column:
         def judge(x: Column) -> Column:
             value = x["value"]
             long = F.floor(F.log2(F.length(value))).cast("int")
+            digits = F.floor(F.length(F.regexp_replace(value, "[^0-9]", "")) * LOOKS["digits"] / (F.length(value) + 1)).cast("int")
             return F.struct(
                 x["start"].alias("start"), F.lit(number).alias("kind"), x["end"].alias("end"),
                 value.rlike(kind.strict).cast("int").alias("form"), value.rlike(kind.gazetteer).cast("int").alias("listed"),
-                x["before"].rlike(kind.context).cast("int").alias("context"), F.least(long, F.lit(SHAPES - 1)).alias("shape"))
+                x["before"].rlike(kind.context).cast("int").alias("context"), F.least(long, F.lit(LOOKS["size"] - 1)).alias("size"),
+                digits.alias("digits"), x["before"].rlike(r"[\"'(\[<{]$").cast("int").alias("enclosed"))
 
         return F.transform(F.filter(places(text, kind), lambda x: valid(kind, x["value"])), judge)
 
-    return F.array_sort(F.concat(*(judged(k, kind) for k, kind in enumerate(KINDS))))
+    certain = F.concat(*(judged(k, kind) for k, kind in enumerate(KINDS) if kind.certain))
+    others = F.concat(*(judged(k, kind) for k, kind in enumerate(KINDS) if not kind.certain))
+
+    def free(x: Column, taken: Column) -> Column:
+        return ~F.exists(taken, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
+
+    return let(certain, lambda taken: F.array_sort(F.concat(taken, F.filter(others, lambda x: free(x, taken)))))
 
 
 VOTES = ("form", "listed", "context")
@@ -150,15 +161,20 @@ def estimate_labels(votes: dict[tuple[int, ...], int], steps: int = 100) -> dict
     return belief
 
 
+def columns_of(kind: int, votes: tuple[int, ...], looks: tuple[int, ...]) -> list[int]:
+    """The classifier's inputs that are 1: the kind, its positive votes and each look."""
+    begins = np.cumsum([len(KINDS) * (1 + len(VOTES)), *LOOKS.values()])
+    return [kind, *(len(KINDS) * v + kind for v, vote in enumerate(votes, 1) if vote), *(int(b) + look for b, look in zip(begins, looks))]
+
+
 def fit_classifier(rows: list[tuple[tuple[int, ...], int, float]]) -> np.ndarray:
-    """Logistic weights from (kind, form, listed, context, shape), counts and estimated labels."""
-    size = len(KINDS) * (1 + len(VOTES)) + SHAPES
+    """Logistic weights from (kind, votes, looks), counts and estimated labels."""
+    size = len(KINDS) * (1 + len(VOTES)) + sum(LOOKS.values())
     if not rows:
         return np.zeros(size)
     x = np.zeros((len(rows), size))
-    for i, ((kind, *votes, shape), _, _) in enumerate(rows):
-        x[i, [kind, size - SHAPES + shape]] = 1
-        x[i, [len(KINDS) * (1 + v) + kind for v, vote in enumerate(votes) if vote]] = 1
+    for i, (key, _, _) in enumerate(rows):
+        x[i, columns_of(key[0], key[1:1 + len(VOTES)], key[1 + len(VOTES):])] = 1
     n, label = (np.array(c, float) for c in list(zip(*rows))[1:])
     weights = np.zeros(size)
     for _ in range(30):
@@ -174,28 +190,25 @@ def find_spans(docs: DataFrame, *keep: Column, threshold: float = 0.5) -> DataFr
     empty texts have none."""
     text = F.coalesce(F.col("text"), F.lit(""))
     found = stored(docs.select(F.struct(*keep).alias("row"), candidates(text).alias("found")), "private_candidates")
-    combined = found.select(F.explode("found").alias("x")).groupBy("x.kind", *(f"x.{v}" for v in VOTES), "x.shape").count().collect()
+    combined = found.select(F.explode("found").alias("x")).groupBy("x.kind", *(f"x.{v}" for v in (*VOTES, *LOOKS))).count().collect()
     votes: dict[tuple[int, ...], int] = {}
     for r in combined:
         votes[tuple(r)[:4]] = votes.get(tuple(r)[:4], 0) + r["count"]
     belief = estimate_labels(votes)
-    weights = fit_classifier([(tuple(r)[:5], r["count"], belief[tuple(r)[:4]]) for r in combined])
+    weights = fit_classifier([(tuple(r)[:-1], r["count"], belief[tuple(r)[:4]]) for r in combined])
     table = F.lit([float(w) for w in weights])
     cut = math.log(threshold / (1 - threshold))
 
-    def certain(x: Column) -> Column:
-        return x["kind"] < sum(k.certain for k in KINDS)
-
     def accepted(x: Column) -> Column:
-        score = F.get(table, x["kind"]) + F.get(table, F.lit(len(weights) - SHAPES) + x["shape"])
+        score, begin = F.get(table, x["kind"]), len(KINDS) * (1 + len(VOTES))
         for v, vote in enumerate(VOTES, 1):
             score += x[vote] * F.get(table, F.lit(v * len(KINDS)) + x["kind"])
+        for look, values in LOOKS.items():
+            score += F.get(table, F.lit(begin) + x[look])
+            begin += values
         return score > cut
 
-    def free(x: Column, all_spans: Column) -> Column:
-        return ~F.exists(all_spans, lambda y: certain(y) & (y["start"] < x["end"]) & (x["start"] < y["end"]))
-
-    spans = F.filter("found", lambda x: certain(x) | (accepted(x) & free(x, F.col("found"))))
+    spans = F.filter("found", lambda x: (x["kind"] < sum(k.certain for k in KINDS)) | accepted(x))
     return found.select("row.*", F.transform(spans, lambda x: F.struct(x["start"], x["kind"], x["end"])).alias("spans"))
 
 
