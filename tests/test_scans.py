@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridcast import jobs
 from gridcast.plans.inputs import MissingFeedError
+from gridcast.plans.market import REQUIRED_COLUMNS, join_optional
 from gridcast.sources.landing import start_of_latest
 from gridcast.sources.sinks import write_table
 from tests.conftest import data_root
@@ -51,6 +52,15 @@ def test_day_plans_are_dealt_once(spark, capsys):
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1
 
 
+def test_hourly_feeds_are_not_gathered_for_the_market_join(spark, capsys):
+    hours = spark.createDataFrame([("a", dt.datetime(2026, 1, 1, h), float(h)) for h in range(5)], "series_id string, ts timestamp, price double")
+    spine = hours.select("*", *[F.lit(1.0).alias(c) for c in REQUIRED_COLUMNS[1:]])
+    gas = hours.where("price > 1").withColumnRenamed("price", "gas_price")
+    joined = join_optional(spine, [gas, None])
+    assert "Broadcast" not in _plan(joined, capsys)
+    assert [r["gas_price"] for r in joined.orderBy("ts").collect()] == [None, None, 2.0, 3.0, 4.0]
+
+
 def test_few_files_whatever_the_number_of_tasks(spark, tmp_path):
     df = spark.range(20_000, numPartitions=40).select("id", (2020 + F.col("id") % 3).alias("year"))
     write_table(df, str(tmp_path / "t"), partition_by=["year"])
