@@ -45,6 +45,10 @@ FALSE_FOLLOWERS = 4
 MORE_PROBES = 6
 FLUSH = 1 << 22
 CHUNK = 1 << 17
+#: Bytes of text for each range of hashes. A task counts one, in about ten times the memory.
+PART = 1 << 25
+#: Counts that are added up at a time.
+MERGE = 1 << 20
 
 
 def tokens(t: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -129,6 +133,25 @@ def sums(values: np.ndarray, of: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, of[:-1]) if len(of) > 1 else np.zeros(0, values.dtype)
 
 
+def added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys of ascending lists and the sums of their counts, one range of
+    keys after the other, so that beside lists and result little is held."""
+    if not keys:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    low, high = min(int(k[0]) for k in keys), max(int(k[-1]) for k in keys)
+    steps = math.ceil(sum(map(len, keys)) / MERGE)
+    edges = np.array([low + (high - low) * i // steps for i in range(1, steps)], np.uint64)
+    cuts = [[0, *np.searchsorted(k, edges).tolist(), len(k)] for k in keys]
+    sums_ = []
+    for i in range(steps):
+        some, n = (np.concatenate([x[c[i]:c[i + 1]] for x, c in zip(lists, cuts)]) for lists in (keys, counts))
+        order = np.argsort(some)
+        some, n = some[order], n[order].astype(np.int64)
+        first = np.flatnonzero(np.diff(some, prepend=~some[:1]))
+        sums_.append((some[first], np.add.reduceat(n, first) if len(first) else n))
+    return np.concatenate([k for k, _ in sums_]), np.concatenate([n for _, n in sums_])
+
+
 def gather(docs: DataFrame, parts: int) -> DataFrame:
     """One row for each of ``parts`` ranges of hashes: its words and their counts,
     and its part of the filter."""
@@ -156,21 +179,16 @@ def gather(docs: DataFrame, parts: int) -> DataFrame:
         yield from blobs(collected)
 
     def total(group: pa.Table) -> pa.Table:
-        merged = []
-        for pair in (0, 1):
-            rows = group.filter(pa.compute.equal(group["pair"], pair))
-            keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint64)
-            counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint32)
-            order = np.argsort(keys)
-            keys, counts = keys[order], counts[order].astype(np.int64)
-            first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-            merged.append((keys[first], np.add.reduceat(counts, first) if len(first) else counts))
-        (vocabulary, times), (_, pair_times) = merged
-        keys, counts = (np.concatenate(x) for x in zip(*merged))
-        levels = level_of(counts)
+        kind = group["pair"].to_numpy()
+        lists = [[[np.frombuffer(group[c][i].as_buffer(), t) for i in np.flatnonzero(kind == pair).tolist()] for c, t in (("keys", np.uint64), ("counts", np.uint32))]
+                 for pair in (0, 1)]
+        (vocabulary, times), (pairs, pair_times) = (added(*x) for x in lists)
+        pairs_once = int((pair_times == 1).sum())
+        keys, levels = np.concatenate([vocabulary, pairs]), np.concatenate([level_of(times).astype(np.uint8), level_of(pair_times).astype(np.uint8)])
+        del pairs, pair_times
         # words are dealt out evenly, so this part tells how many there are in all
         first_probes = max(MORE_PROBES, math.ceil(math.log2(max(len(vocabulary), 1) * parts / FALSE_FOLLOWERS)))
-        entries = len(keys) * first_probes + (levels - 1).sum() * MORE_PROBES
+        entries = len(keys) * first_probes + int((levels - 1).sum()) * MORE_PROBES
         bits = np.zeros(8 * math.ceil(entries / math.log(2) / 8), bool)
         for level in range(1, int(levels.max()) + 1):
             keys, levels = keys[levels >= level], levels[levels >= level]
@@ -179,7 +197,7 @@ def gather(docs: DataFrame, parts: int) -> DataFrame:
         own = level_of(times)
         row = {"part": group["part"][0].as_py(), "words": vocabulary.view(np.int64), "times": times,
                "bits": np.packbits(bits, bitorder="little").tobytes(), "first_probes": first_probes,
-               "false_rate": float(bits.mean() ** first_probes), "pairs_once": int((pair_times == 1).sum()),
+               "false_rate": float(bits.mean() ** first_probes), "pairs_once": pairs_once,
                "level_n": np.bincount(own, minlength=len(LEAST)),
                "level_sum": np.bincount(own, times, len(LEAST)).astype(np.int64)}
         return pa.table({k: pa.array([v]) for k, v in row.items()})
@@ -270,7 +288,8 @@ def train(docs: DataFrame, filter_bits: int = 1 << 31, frequent_words: int = 1 <
 
     At most ``filter_bits`` bits and ``frequent_words`` exact counts go to the workers
     at a time. Neither changes any result."""
-    parts = max(16, docs.rdd.getNumPartitions())  # grows with the input, so that each part fits a task
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(16, math.ceil(size / PART))
     ranges = stored(gather(docs, parts), "ngram_counts")
     sizes, first_probes = np.zeros(parts, np.int64), np.zeros(parts, np.int64)
     level_n, level_sum = np.zeros(len(LEAST), np.int64), np.zeros(len(LEAST), np.int64)
